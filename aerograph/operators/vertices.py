@@ -78,9 +78,7 @@ def key_conflicts(rows: DataFrame, spec: NodeSpec) -> DataFrame:
     one task.
     """
     keyed = with_keys(rows, spec.keys)
-    variant = F.to_json(F.struct(*[F.col(v) for v in spec.values]), {"ignoreNullFields": "false"})
-    per_variant = (keyed.groupBy(*spec.keys, variant.alias("_variant"))
-                   .agg(F.count(F.lit(1)).alias("_n")))
+    per_variant = keyed.groupBy(*spec.keys, *spec.values).agg(F.count(F.lit(1)).alias("_n"))
     return (per_variant.groupBy(*spec.keys)
             .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
             .where(F.col("n_rows") >= 2)
