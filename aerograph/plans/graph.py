@@ -173,3 +173,17 @@ def qualified_represents_edges_job(spark: SparkSession, tables_dir: str) -> Data
 def qualified_city_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship path under qualified keys."""
     return qualified_city_measurements_from(build_qualified_graph(*_topics(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from aerograph.sql import GRAPH, with_ctes
+
+AQ_CITY_NODES_SQL = with_ctes(GRAPH, "SELECT city, country, location FROM aq_nodes")
+MEASUREMENT_NODES_SQL = with_ctes(GRAPH, "SELECT city, lastUpdated, parameter, value, unit FROM measurement_nodes")
+CITY_NODES_SQL = with_ctes(GRAPH, "SELECT city, country, population, latitude, longitude, iso2 FROM city_nodes")
+IS_MEASUREMENT_OF_EDGES_SQL = with_ctes(GRAPH, """
+SELECT m.parameter, m.city, m.lastUpdated, a.city AS dst_city
+FROM measurement_nodes m JOIN aq_nodes a ON m.city = a.city""")
+REPRESENTS_EDGES_SQL = with_ctes(GRAPH, "SELECT src_city, dst_city, iso2 FROM represents")
+CITY_MEASUREMENTS_SQL = with_ctes(GRAPH, "SELECT * FROM city_measurements")

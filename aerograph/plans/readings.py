@@ -181,3 +181,31 @@ def measurement_archive_by_day_job(spark: SparkSession, tables_dir: str) -> Data
     back = read_latest(spark, out)
     return back.select(F.col("reading_day").cast("date").alias("reading_day"), "city", "lastUpdated",
                        "parameter", "value", "unit")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from aerograph.sql import GRAPH, USABLE, with_ctes
+
+_SUMMARY = GRAPH + "," + USABLE + """,
+summary AS (
+  SELECT city, country, population, parameter, unit, count(*) AS n_readings, avg(value) AS mean_value,
+         min(value) AS min_value, max(value) AS max_value
+  FROM usable GROUP BY city, country, population, parameter, unit
+)"""
+
+CITY_POLLUTION_SUMMARY_SQL = with_ctes(_SUMMARY, "SELECT * FROM summary")
+
+COUNTRY_POLLUTION_SUMMARY_SQL = with_ctes(GRAPH + "," + USABLE, """
+SELECT country, parameter, unit, count(DISTINCT city) AS n_cities, count(*) AS n_readings, avg(value) AS mean_value
+FROM usable GROUP BY country, parameter, unit""")
+
+POPULATION_WEIGHTED_EXPOSURE_SQL = with_ctes(_SUMMARY, """
+SELECT country, parameter, count(*) AS n_cities, sum(population) AS covered_population,
+       sum(population * mean_value) / sum(population) AS exposure
+FROM summary WHERE unit = 'µg/m³' AND population > 0 GROUP BY country, parameter""")
+
+TOP_POLLUTED_CITIES_SQL = with_ctes(_SUMMARY, """
+SELECT parameter, rank_no, city, country, mean_value, n_readings FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY parameter ORDER BY mean_value DESC, city ASC) AS INTEGER) AS rank_no
+  FROM summary WHERE unit = 'µg/m³') WHERE rank_no <= 10""")
