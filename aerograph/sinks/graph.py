@@ -2,17 +2,18 @@
 
 Layout under the store root (a shared folder or object-store URI)::
 
-    <element>/batch=<id>/attempt=<uuid>/   rows written by micro-batch <id>
-    <element>/snapshot/version=<...>/      whole-table versions (compaction,
-                                           edges recomputed from nodes)
-
-A micro-batch writes each element once: if a committed attempt (one holding
-``_SUCCESS``) already exists for its id, the write is skipped, so replaying a
-batch after a restart changes nothing and nothing is ever deleted.  Readers
-take one committed attempt per batch, so a crashed half-written attempt is
-never read.  Node rows keep their ordering columns (arrival_ts, seq, pos),
-so the current node table is the latest row per key over the newest
-snapshot plus the batches after it.
+    <element>/writer=<w>/batch=<id>/attempt=<uuid>/   rows of micro-batch <id> of query <w>
+    <element>/snapshot/version=<...>/                 whole-table versions (compaction,
+                                                      edges recomputed from nodes)
+
+Micro-batch ids are per streaming query, so each query writes under its own
+``writer`` name.  A query writes each element once per batch: if a committed
+attempt (one holding ``_SUCCESS``) already exists for its id, the write is
+skipped, so replaying a batch after a restart changes nothing and nothing is
+ever deleted.  Readers take one committed attempt per batch, so a crashed
+half-written attempt is never read.  Node rows keep their ordering columns
+(arrival_ts, seq, pos), so the current node table is the latest row per key
+over the newest snapshot plus the batch folders it has not folded in.
 """
 
 from __future__ import annotations
@@ -28,14 +29,19 @@ from aerograph.functions.latest import latest_per_key
 from aerograph.operators.vertices import NodeSpec
 from aerograph.sinks.tables import VERSION_PREFIX, new_version_path
 
-_BATCH = re.compile(r"batch=(\d+)")
-_THROUGH = re.compile(r"through=(-?\d+)")
+_FOLDER = re.compile(r"/writer=([^/]+)/batch=(\d+)/attempt=")
+MANIFEST = "_folded"
 
 
 class GraphStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, writer: str = "main"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.writer = writer
+
+    def for_writer(self, writer: str) -> "GraphStore":
+        """The same store, written to by another query."""
+        return GraphStore(self.spark, self.root, writer)
 
     # -- file system helpers (driver-side metadata calls only)
     def _fs(self, path: str):
@@ -49,81 +55,101 @@ class GraphStore:
         return sorted(str(st.getPath().toString()) for st in (found or []))
 
     # -- per-batch writes
-    def committed_batches(self, element: str) -> dict[int, str]:
-        """batch id -> folder of its first committed attempt."""
-        chosen: dict[int, str] = {}
-        for marker in self._glob(f"{self.root}/{element}/batch=*/attempt=*/_SUCCESS"):
+    def committed(self, element: str) -> dict[tuple[str, int], str]:
+        """(writer, batch id) -> folder of its first committed attempt, all writers."""
+        chosen: dict[tuple[str, int], str] = {}
+        for marker in self._glob(f"{self.root}/{element}/writer=*/batch=*/attempt=*/_SUCCESS"):
             folder = marker.rsplit("/", 1)[0]
-            batch = int(_BATCH.search(folder).group(1))
-            chosen.setdefault(batch, folder)
+            m = _FOLDER.search(folder)
+            chosen.setdefault((m.group(1), int(m.group(2))), folder)
         return chosen
 
+    def committed_batches(self, element: str) -> dict[int, str]:
+        """batch id -> committed folder, for this store's writer."""
+        return {b: f for (w, b), f in self.committed(element).items() if w == self.writer}
+
     def write_batch(self, element: str, batch_id: int, rows: DataFrame, fmt: str = "parquet") -> bool:
         """Write ``rows`` as batch ``batch_id`` of ``element`` unless already committed."""
         if batch_id in self.committed_batches(element):
             return False
-        target = f"{self.root}/{element}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        target = (f"{self.root}/{element}/writer={self.writer}/batch={batch_id:012d}/"
+                  f"attempt={uuid.uuid4().hex}")
         rows.write.mode("errorifexists").format(fmt).save(target)
         return True
 
-    def read_batches(self, element: str, schema: StructType, after: int = -1, fmt: str = "parquet") -> DataFrame:
-        paths = [p for b, p in sorted(self.committed_batches(element).items()) if b > after]
+    def _read(self, paths: list[str], schema: StructType, fmt: str = "parquet") -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).format(fmt).load(paths)
 
+    def read_batches(self, element: str, schema: StructType, fmt: str = "parquet",
+                     exclude: set[str] | None = None) -> DataFrame:
+        """All committed batch rows of ``element`` (every writer)."""
+        paths = [f for _, f in sorted(self.committed(element).items()) if f not in (exclude or set())]
+        return self._read(paths, schema, fmt)
+
     # -- whole-table versions
-    def write_snapshot(self, element: str, rows: DataFrame, through_batch: int = -1) -> str:
-        base = new_version_path(f"{self.root}/{element}/snapshot")
-        target = f"{base}-through={through_batch}"
+    def write_snapshot(self, element: str, rows: DataFrame, folded: Sequence[str] = ()) -> str:
+        """Write a new complete version of ``element``; ``folded`` lists the batch
+        folders it already contains (recorded next to it)."""
+        target = new_version_path(f"{self.root}/{element}/snapshot")
+        if folded:
+            self.spark.createDataFrame([(f,) for f in folded], "folder string") \
+                .coalesce(1).write.mode("errorifexists").text(f"{target}.{MANIFEST}")
         rows.write.mode("errorifexists").parquet(target)
         return target
 
-    def latest_snapshot(self, element: str) -> tuple[str, int] | None:
-        markers = self._glob(f"{self.root}/{element}/snapshot/{VERSION_PREFIX}*/_SUCCESS")
-        if not markers:
-            return None
-        folder = markers[-1].rsplit("/", 1)[0]
-        return folder, int(_THROUGH.search(folder).group(1))
+    def latest_snapshot(self, element: str) -> str | None:
+        markers = [m for m in self._glob(f"{self.root}/{element}/snapshot/{VERSION_PREFIX}*/_SUCCESS")
+                   if MANIFEST not in m]
+        return markers[-1].rsplit("/", 1)[0] if markers else None
+
+    def _folded(self, snapshot: str) -> set[str]:
+        fs, p = self._fs(f"{snapshot}.{MANIFEST}")
+        if not fs.exists(p):
+            return set()
+        return {r.value for r in self.spark.read.text(f"{snapshot}.{MANIFEST}").collect()}
 
     def read_snapshot(self, element: str, schema: StructType) -> DataFrame:
         snap = self.latest_snapshot(element)
-        if snap is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(snap[0])
+        return self._read([snap] if snap else [], schema)
 
     # -- node tables
     def node_rows(self, spec: NodeSpec, schema: StructType) -> DataFrame:
-        """Stored rows of a label that can still win: snapshot + later batches."""
+        """Stored rows of a label that can still win: snapshot + unfolded batches."""
         snap = self.latest_snapshot(spec.label)
         if snap is None:
             return self.read_batches(spec.label, schema)
-        base = self.spark.read.schema(schema).parquet(snap[0])
-        return base.unionByName(self.read_batches(spec.label, schema, after=snap[1]))
+        base = self.spark.read.schema(schema).parquet(snap)
+        return base.unionByName(self.read_batches(spec.label, schema, exclude=self._folded(snap)))
 
     def current_nodes(self, spec: NodeSpec, schema: StructType, with_order: bool = False) -> DataFrame:
         """Current node table: the latest stored row per key."""
-        cols = list(spec.columns) + ([c for c in spec.order] if with_order else [])
+        cols = list(spec.columns) + (list(spec.order) if with_order else [])
         latest = latest_per_key(self.node_rows(spec, schema), spec.keys,
                                 [c for c in schema.fieldNames() if c not in spec.keys], spec.order)
         return latest.select(*cols)
 
     def compact(self, spec: NodeSpec, schema: StructType) -> str:
-        """Fold all committed batches of a label into a new snapshot version.
+        """Fold every committed batch of a label into a new snapshot version.
 
-        Readers switch to the new version only once it is complete.
+        Readers switch to the new version only once it is complete; batches
+        committed meanwhile are not in its manifest and are still read.
         """
-        batches = self.committed_batches(spec.label)
-        through = max(batches) if batches else -1
-        current = self.current_nodes(spec, schema, with_order=True)
-        return self.write_snapshot(spec.label, current.select(*schema.fieldNames()), through)
+        folders = sorted(self.committed(spec.label).values())
+        snap = self.latest_snapshot(spec.label)
+        base = self.spark.read.schema(schema).parquet(snap) if snap else self.spark.createDataFrame([], schema)
+        rows = base.unionByName(self._read(folders, schema))
+        current = latest_per_key(rows, spec.keys, [c for c in schema.fieldNames() if c not in spec.keys],
+                                 spec.order)
+        return self.write_snapshot(spec.label, current.select(*schema.fieldNames()), folders)
 
     def edge_rows(self, element: str, endpoints: Sequence[str], schema: StructType) -> DataFrame:
         """Appended edges (each created once, kept forever), distinct."""
         rows = self.read_batches(element, schema)
         snap = self.latest_snapshot(element)
         if snap is not None:
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(snap[0]))
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(snap))
         return rows.select(*endpoints).distinct()
 
     def counts(self, elements: dict[str, DataFrame]) -> DataFrame:
@@ -134,5 +160,5 @@ class GraphStore:
 
 def keyed_rows(rows: DataFrame, spec: NodeSpec) -> DataFrame:
     """Rows of one batch reduced to the latest per key, ordering kept."""
-    values = [v for v in spec.values] + [o for o in spec.order]
+    values = list(spec.values) + list(spec.order)
     return latest_per_key(rows, spec.keys, values, spec.order)

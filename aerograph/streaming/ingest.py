@@ -121,22 +121,20 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
     if batch_id in store.committed_batches(IS_MEASUREMENT_OF):
         return
     spark = store.spark
-    batches = store.committed_batches(MEASUREMENT)
-    this_meas = (spark.read.schema(MEASUREMENT_ROW).parquet(batches[batch_id])
-                 if batch_id in batches else spark.createDataFrame([], MEASUREMENT_ROW))
+    meas_batches = store.committed_batches(MEASUREMENT)
+    this_meas = (spark.read.schema(MEASUREMENT_ROW).parquet(meas_batches[batch_id])
+                 if batch_id in meas_batches else spark.createDataFrame([], MEASUREMENT_ROW))
     all_aq = store.node_rows(vertices.AQ_CITY, AQ_ROW).select("city").distinct()
     created = edges.is_measurement_of_edges(this_meas, all_aq)
 
-    aq_batches = store.committed_batches(AQ)
-    if batch_id in aq_batches:
-        this_aq = spark.read.schema(AQ_ROW).parquet(aq_batches[batch_id]).select("city")
-        earlier = [p for b, p in aq_batches.items() if b < batch_id]
-        first_seen = this_aq
-        if earlier:
-            first_seen = this_aq.join(spark.read.schema(AQ_ROW).parquet(*earlier).select("city"), "city", "left_anti")
+    aq_folder = store.committed_batches(AQ).get(batch_id)
+    if aq_folder is not None:
+        this_aq = spark.read.schema(AQ_ROW).parquet(aq_folder).select("city")
+        others = store.read_batches(AQ, AQ_ROW, exclude={aq_folder}).select("city")
+        first_seen = this_aq.join(others, "city", "left_anti")
         snap = store.latest_snapshot(AQ)
         if snap is not None:
-            first_seen = first_seen.join(spark.read.schema(AQ_ROW).parquet(snap[0]).select("city"), "city", "left_anti")
+            first_seen = first_seen.join(spark.read.schema(AQ_ROW).parquet(snap).select("city"), "city", "left_anti")
         if not first_seen.isEmpty():
             older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW).select("parameter", "city", "lastUpdated")
             created = created.unionByName(edges.is_measurement_of_edges(older.distinct(), first_seen))
@@ -153,7 +151,7 @@ def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None
 def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) -> None:
     """Recompute REPRESENTS from current nodes; optionally keep a never-removing log."""
     current = edges.represents_edges(aq_nodes(store), city_nodes(store)).persist()
-    store.write_snapshot(REPRESENTS, current, through_batch=batch_id)
+    store.write_snapshot(REPRESENTS, current)
     if retain:
         store.write_batch(REPRESENTS_RETAINED, batch_id, current)
     current.unpersist()
@@ -208,6 +206,7 @@ def start_station_ingest(stream: DataFrame, store: GraphStore, archive_uri: str,
     """Station job: JSON archive (file sink) and graph writes, one checkpoint each."""
     trigger = trigger or {"processingTime": "10 seconds"}
     archive = files.archive_stream(stations.station_info(stream), archive_uri, f"{checkpoints}/archive", trigger)
+    store = store.for_writer("station")
     graph_q = _start(stream.writeStream.foreachBatch(station_batch_writer(store)),
                      f"{checkpoints}/graph", trigger, f"station-graph-{id(store)}")
     return [archive, graph_q]
@@ -217,6 +216,7 @@ def start_city_ingest(stream: DataFrame, store: GraphStore, checkpoint: str,
                       trigger: dict | None = None, retain: bool = False) -> StreamingQuery:
     """City job: city nodes and REPRESENTS edges, its own checkpoint."""
     trigger = trigger or {"processingTime": "10 seconds"}
+    store = store.for_writer("city")
     return _start(stream.writeStream.foreachBatch(city_batch_writer(store, retain)), checkpoint, trigger,
                   f"city-graph-{id(store)}")
 
@@ -228,6 +228,7 @@ def start_fanout(station_stream: DataFrame, city_stream: DataFrame, store: Graph
     both = (station_stream.withColumn("topic", F.lit("station"))
             .unionByName(city_stream.withColumn("topic", F.lit("city"))))
     trigger = trigger or {"processingTime": "10 seconds"}
+    store = store.for_writer("fanout")
     return _start(both.writeStream.foreachBatch(fanout_batch_writer(store, retain)), checkpoint, trigger,
                   f"fanout-{id(store)}")
 

@@ -191,7 +191,7 @@ def graph_sink(store: GraphStore, g: graph_plan.Graph, batch_id: int) -> None:
     store.write_batch(ingest.MEASUREMENT, batch_id, with_order(g.measurement_nodes, ingest.MEASUREMENT_ROW))
     store.write_batch(ingest.CITY, batch_id, with_order(g.city_nodes, ingest.CITY_ROW))
     store.write_batch(ingest.IS_MEASUREMENT_OF, batch_id, g.is_measurement_of)
-    store.write_snapshot(ingest.REPRESENTS, g.represents, through_batch=batch_id)
+    store.write_snapshot(ingest.REPRESENTS, g.represents)
 
 
 def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
