@@ -187,3 +187,12 @@ SELECT m.parameter, m.city, m.lastUpdated, a.city AS dst_city
 FROM measurement_nodes m JOIN aq_nodes a ON m.city = a.city""")
 REPRESENTS_EDGES_SQL = with_ctes(GRAPH, "SELECT src_city, dst_city, iso2 FROM represents")
 CITY_MEASUREMENTS_SQL = with_ctes(GRAPH, "SELECT * FROM city_measurements")
+
+from aerograph.sql import QUALIFIED_GRAPH
+
+QUALIFIED_AQ_CITY_NODES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT country, city, location FROM q_aq")
+QUALIFIED_MEASUREMENT_NODES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_meas")
+QUALIFIED_CITY_NODES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_city")
+QUALIFIED_IS_MEASUREMENT_OF_EDGES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_is_measurement_of")
+QUALIFIED_REPRESENTS_EDGES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_represents")
+QUALIFIED_CITY_MEASUREMENTS_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_city_measurements")

@@ -209,3 +209,24 @@ TOP_POLLUTED_CITIES_SQL = with_ctes(_SUMMARY, """
 SELECT parameter, rank_no, city, country, mean_value, n_readings FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY parameter ORDER BY mean_value DESC, city ASC) AS INTEGER) AS rank_no
   FROM summary WHERE unit = 'µg/m³') WHERE rank_no <= 10""")
+
+from aerograph.sql import READING_INSTANT
+
+_TIMED = GRAPH + "," + USABLE + f""",
+timed AS (SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM usable)"""
+
+DAILY_CITY_AVERAGES_SQL = with_ctes(_TIMED, """
+SELECT city, parameter, unit, CAST(reading_ts AT TIME ZONE 'UTC' AS DATE) AS reading_day,
+       count(*) AS n_readings, avg(value) AS mean_value
+FROM timed WHERE reading_ts IS NOT NULL GROUP BY ALL""")
+
+LATEST_CITY_READINGS_SQL = with_ctes(GRAPH + f""",
+path_timed AS (SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM city_measurements)""", """
+SELECT city, parameter, reading_ts, lastUpdated, value, unit FROM path_timed WHERE reading_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, parameter ORDER BY reading_ts DESC, lastUpdated DESC) = 1""")
+
+LASTUPDATED_SPELLING_VARIANTS_SQL = with_ctes(GRAPH + f""",
+node_timed AS (SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM measurement_nodes)""", """
+SELECT parameter, city, reading_ts, list_sort(list(DISTINCT lastUpdated)) AS spellings
+FROM node_timed WHERE reading_ts IS NOT NULL GROUP BY parameter, city, reading_ts
+HAVING count(DISTINCT lastUpdated) >= 2""")

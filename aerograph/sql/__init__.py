@@ -115,3 +115,86 @@ usable AS (
 
 def with_ctes(ctes: str, body: str) -> str:
     return f"WITH {ctes.strip()}\n{body.strip()}"
+
+
+# Qualified keys: country (iso2) is part of every node key.
+QUALIFIED_GRAPH = READING_ROWS + "," + CITY_ROWS + """,
+q_aq AS (
+  SELECT country, city, location FROM station_rows WHERE country IS NOT NULL AND city IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country, city ORDER BY arrival_ts DESC, seq DESC) = 1
+),
+q_meas AS (
+  SELECT country, city, location, parameter, lastUpdated, value, unit FROM reading_rows
+  WHERE country IS NOT NULL AND city IS NOT NULL AND location IS NOT NULL AND parameter IS NOT NULL
+    AND lastUpdated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country, city, location, parameter, lastUpdated
+                             ORDER BY arrival_ts DESC, seq DESC, pos DESC) = 1
+),
+q_city AS (
+  SELECT iso2, city, country, population, latitude, longitude FROM city_rows
+  WHERE iso2 IS NOT NULL AND city IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY iso2, city ORDER BY arrival_ts DESC, seq DESC) = 1
+),
+q_is_measurement_of AS (
+  SELECT m.country, m.city, m.location, m.parameter, m.lastUpdated
+  FROM q_meas m JOIN q_aq a ON m.country = a.country AND m.city = a.city
+),
+q_represents AS (
+  SELECT a.country, a.city FROM q_aq a JOIN q_city c ON a.country = c.iso2 AND a.city = c.city
+),
+q_city_measurements AS (
+  SELECT m.country AS iso2, m.city, c.country AS country_name, c.population, m.location, m.parameter,
+         m.lastUpdated, m.value, m.unit
+  FROM q_meas m JOIN q_represents r ON m.country = r.country AND m.city = r.city
+  JOIN q_city c ON c.iso2 = r.country AND c.city = r.city
+)"""
+
+# The instant a lastUpdated text names (NULL for other spellings).
+READING_INSTANT = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:?\\d{{2}})') "
+    "THEN TRY_CAST({c} AS TIMESTAMPTZ) "
+    "WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+    "THEN TRY_CAST({c} || '+00:00' AS TIMESTAMPTZ) END")
+
+# Geocoder replies with both city-choice rules applied.
+_ADDR_TEXT = _text("addr", "$.town")
+GEOCODER_RULES = f"""
+reply_valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS v FROM geocoder_replies
+),
+reply_doc AS (
+  SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS body_obj,
+         CASE WHEN json_type(v) = 'OBJECT' THEN json_type(v, '$.address') END AS addr_type
+  FROM reply_valid
+),
+reply_addr AS (
+  SELECT *, CASE WHEN addr_type = 'OBJECT' THEN json_extract(v, '$.address') END AS addr FROM reply_doc
+),
+city_from_response AS (
+  SELECT request_id, requested_at, latitude, longitude, status,
+    CASE WHEN status IS NULL THEN NULL
+         WHEN status <> 200 THEN '---'
+         WHEN NOT body_obj OR (addr_type IS NOT NULL AND addr_type <> 'OBJECT') THEN NULL
+         WHEN json_type(addr, '$.city') = 'VARCHAR' AND json_extract_string(addr, '$.city') <> ''
+           THEN json_extract_string(addr, '$.city')
+         WHEN json_type(addr, '$.town') IS NOT NULL THEN {_ADDR_TEXT}
+         ELSE '---' END AS batch_city,
+    CASE WHEN status IS NULL THEN 'transport'
+         WHEN status <> 200 THEN NULL
+         WHEN NOT body_obj OR (addr_type IS NOT NULL AND addr_type <> 'OBJECT') THEN 'unparsable' END AS batch_error,
+    CASE WHEN status IS NULL OR content_type IS NULL THEN NULL
+         WHEN NOT starts_with(regexp_replace(content_type, '^\\s+|\\s+$', '', 'g'), 'application/json') THEN '---'
+         WHEN addr_type IS DISTINCT FROM 'OBJECT' THEN NULL
+         WHEN json_type(addr, '$.city') IS NOT NULL THEN {_text("addr", "$.city")}
+         WHEN json_type(addr, '$.town') IS NOT NULL THEN {_ADDR_TEXT}
+         ELSE '---' END AS stream_city
+  FROM reply_addr
+),
+reply_cache AS (
+  SELECT r.latitude, r.longitude, r.request_id, r.status, r.batch_city, r.batch_error, n.n_requests
+  FROM (SELECT * FROM city_from_response WHERE status IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY latitude, longitude
+                                   ORDER BY (status = 200) DESC, requested_at DESC, request_id DESC) = 1) r
+  JOIN (SELECT latitude, longitude, count(*) AS n_requests FROM geocoder_replies GROUP BY latitude, longitude) n
+  ON r.latitude = n.latitude AND r.longitude = n.longitude
+)"""
