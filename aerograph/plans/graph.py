@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerograph.functions.joins import broadcast_if_small
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sources import tables
 
@@ -48,10 +49,16 @@ def city_nodes(city_msgs: DataFrame, mode: str = "upsert") -> DataFrame:
 
 
 def build_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> Graph:
-    """Nodes and edges under the graph store's keys, latest message winning."""
-    aq = aq_city_nodes(station_msgs)
+    """Nodes and edges under the graph store's keys, latest message winning.
+
+    Station-info and city nodes hold one row per place name: they are
+    materialised once and broadcast when their row count proves them small,
+    so the measurement nodes (the large table) are joined where they were
+    aggregated, without a second shuffle by city.
+    """
+    aq = broadcast_if_small(aq_city_nodes(station_msgs))
     meas = measurement_nodes(station_msgs)
-    city = city_nodes(city_msgs)
+    city = broadcast_if_small(city_nodes(city_msgs))
     return Graph(aq, meas, city,
                  edges.is_measurement_of_edges(meas, aq),
                  edges.represents_edges(aq, city))
@@ -73,7 +80,7 @@ def city_measurements_from(graph: Graph) -> DataFrame:
     city node per name), so the path is one equi-join of the measurement
     nodes with the small table of linked cities.
     """
-    linked = linked_cities(graph.represents, graph.city_nodes)
+    linked = broadcast_if_small(linked_cities(graph.represents, graph.city_nodes))
     return (graph.measurement_nodes.join(linked, "city", "inner")
             .select("city", "country", "population", "parameter", "lastUpdated", "value", "unit"))
 
@@ -95,9 +102,9 @@ class QualifiedGraph:
 
 def build_qualified_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> QualifiedGraph:
     """Nodes keyed by country as well, so same-named places stay apart."""
-    aq = vertices.vertices(stations.station_info(station_msgs), vertices.QUALIFIED_AQ_CITY)
+    aq = broadcast_if_small(vertices.vertices(stations.station_info(station_msgs), vertices.QUALIFIED_AQ_CITY))
     meas = vertices.vertices(stations.explode_readings(station_msgs), vertices.QUALIFIED_MEASUREMENT)
-    city = vertices.vertices(city_node_input(city_msgs), vertices.QUALIFIED_CITY)
+    city = broadcast_if_small(vertices.vertices(city_node_input(city_msgs), vertices.QUALIFIED_CITY))
     return QualifiedGraph(aq, meas, city,
                           edges.qualified_is_measurement_of_edges(meas, aq),
                           edges.qualified_represents_edges(aq, city))
@@ -105,10 +112,10 @@ def build_qualified_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> Qual
 
 def qualified_city_measurements_from(graph: QualifiedGraph) -> DataFrame:
     """Each station reading with the right city's country and population."""
-    linked = (graph.represents
-              .join(graph.city_nodes.select(F.col("iso2").alias("country"), "city",
-                                            F.col("country").alias("country_name"), "population"),
-                    ["country", "city"]))
+    linked = broadcast_if_small(
+        graph.represents.join(graph.city_nodes.select(F.col("iso2").alias("country"), "city",
+                                                      F.col("country").alias("country_name"), "population"),
+                              ["country", "city"]))
     return (graph.measurement_nodes.join(linked, ["country", "city"], "inner")
             .select(F.col("country").alias("iso2"), "city", "country_name", "population", "location",
                     "parameter", "lastUpdated", "value", "unit"))
@@ -137,7 +144,7 @@ def city_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def is_measurement_of_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = tables.station_messages(spark, tables_dir)
-    return edges.is_measurement_of_edges(measurement_nodes(msgs), aq_city_nodes(msgs))
+    return edges.is_measurement_of_edges(measurement_nodes(msgs), broadcast_if_small(aq_city_nodes(msgs)))
 
 
 def represents_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
