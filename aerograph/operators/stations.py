@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerograph import schemas
 from aerograph.functions.payload import json_variant, parse_once, parse_payload, payload_text, is_object
+from aerograph.functions.plan import evaluate_once
 
 
 def parse_station_messages(messages: DataFrame, schema=schemas.STATION_MESSAGE) -> DataFrame:
@@ -92,5 +93,5 @@ def station_message_rejects(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value_text").isNull() | (F.length("value_text") == 0), F.lit("empty"))
               .when(~F.col("is_object"), F.lit("malformed"))
               .when(F.col("city").isNull(), F.lit("no_city")))
-    return (parsed.select("seq", "arrival_ts", reason.alias("reason"), "value_text")
+    return (evaluate_once(parsed.select("seq", "arrival_ts", reason.alias("reason"), "value_text"))
             .where(F.col("reason").isNotNull()))

@@ -23,14 +23,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    JSON parsing is CPU-bound, and a small landed file may hold only a few
+    row groups (splits).  Large inputs already have more splits than cores
+    and pass through untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def station_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station topic as delivered: seq, partition, offset, arrival time, bytes."""
-    return read_table(spark, tables_dir, STATION_MESSAGES)
+    return spread(read_table(spark, tables_dir, STATION_MESSAGES))
 
 
 def city_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city topic as delivered."""
-    return read_table(spark, tables_dir, CITY_MESSAGES)
+    return spread(read_table(spark, tables_dir, CITY_MESSAGES))
 
 
 def gazetteer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +51,7 @@ def gazetteer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed replies of the latest-readings API, one row per poll."""
-    return read_table(spark, tables_dir, API_RESPONSES)
+    return spread(read_table(spark, tables_dir, API_RESPONSES))
 
 
 def coordinate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
