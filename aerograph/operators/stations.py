@@ -63,14 +63,7 @@ def explode_readings(messages: DataFrame) -> DataFrame:
     a null element gives one row of NULL reading fields.  The 0-based position
     breaks ties between readings of one message.
     """
-    parsed = parse_station_messages(messages, schemas.STATION_READINGS)
-    return (parsed.select("seq", "arrival_ts", "city", "country", "location",
-                          F.posexplode("measurements").alias("pos", "r"))
-            .select("seq", "arrival_ts", "pos", "city", "country", "location",
-                    F.col("r.lastUpdated").alias("lastUpdated"),
-                    F.col("r.parameter").alias("parameter"),
-                    F.col("r.value").alias("value"),
-                    F.col("r.unit").alias("unit")))
+    return readings_of_parsed(parse_station_messages(messages, schemas.STATION_READINGS))
 
 
 def explode_measurements(messages: DataFrame) -> DataFrame:
@@ -85,13 +78,43 @@ def station_message_rejects(messages: DataFrame) -> DataFrame:
     'empty' (NULL or zero bytes), 'malformed' (not a JSON object), 'no_city'
     (no city after parsing, including a miscased key).
     """
+    parsed = parse_once(messages, "value", schemas.STATION_PLACE, ["seq", "arrival_ts", "value"])
+    return rejects_of_parsed(parsed.select("seq", "arrival_ts", "value", F.col("m.city").alias("city")))
+
+
+def rejects_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Rejects from messages already parsed (``seq``, ``arrival_ts``, raw
+    ``value`` and parsed ``city``).  Only messages without a city are checked
+    for being a JSON object, so the common case parses once."""
     text = payload_text("value")
-    parsed = messages.select(
-        "seq", "arrival_ts", text.alias("value_text"),
-        parse_payload("value", schemas.STATION_PLACE).getField("city").alias("city"),
-        is_object(json_variant(text)).alias("is_object"))
+    checked = parsed.select(
+        "seq", "arrival_ts", text.alias("value_text"), "city",
+        F.when(F.col("city").isNull(), is_object(json_variant(text))).alias("is_object"))
     reason = (F.when(F.col("value_text").isNull() | (F.length("value_text") == 0), F.lit("empty"))
               .when(~F.col("is_object"), F.lit("malformed"))
               .when(F.col("city").isNull(), F.lit("no_city")))
-    return (evaluate_once(parsed.select("seq", "arrival_ts", reason.alias("reason"), "value_text"))
+    return (evaluate_once(checked.select("seq", "arrival_ts", reason.alias("reason"), "value_text"))
             .where(F.col("reason").isNotNull()))
+
+
+def parse_for_graph(messages: DataFrame) -> DataFrame:
+    """One parse feeding every graph output: place, readings and raw value."""
+    parsed = parse_once(messages, "value", schemas.STATION_READINGS, ["seq", "arrival_ts", "value"])
+    return parsed.select("seq", "arrival_ts", "value", *[F.col(f"m.{f}").alias(f)
+                                                         for f in schemas.STATION_READINGS.fieldNames()])
+
+
+def info_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Station-info rows of parsed messages."""
+    return parsed.select("seq", "arrival_ts", "country", "location", "city")
+
+
+def readings_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Exploded readings of parsed messages (as :func:`explode_readings`)."""
+    return (parsed.select("seq", "arrival_ts", "city", "country", "location",
+                          F.posexplode("measurements").alias("pos", "r"))
+            .select("seq", "arrival_ts", "pos", "city", "country", "location",
+                    F.col("r.lastUpdated").alias("lastUpdated"),
+                    F.col("r.parameter").alias("parameter"),
+                    F.col("r.value").alias("value"),
+                    F.col("r.unit").alias("unit")))

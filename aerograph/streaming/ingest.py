@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sinks import files
 from aerograph.sinks.graph import GraphStore, keyed_rows
+from aerograph.sources.tables import spread
 
 AQ_ROW = T.StructType([
     T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
@@ -102,17 +103,24 @@ def city_measurements(store: GraphStore) -> DataFrame:
 # ---------------------------------------------------------------- per-batch work
 
 def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, archive: bool = False) -> None:
-    """Nodes, rejects and measurement edges of one station micro-batch."""
-    info = stations.station_info(batch)
-    if archive:
-        store.write_batch(ARCHIVE, batch_id, files.archive_record(info), fmt="json")
-    aq_rows = keyed_rows(vertices.with_keys(info, vertices.AQ_CITY.keys), vertices.AQ_CITY)
-    m_rows = keyed_rows(vertices.with_keys(stations.explode_readings(batch), vertices.MEASUREMENT.keys),
-                        vertices.MEASUREMENT)
-    store.write_batch(AQ, batch_id, aq_rows.select(*AQ_ROW.fieldNames()))
-    store.write_batch(MEASUREMENT, batch_id, m_rows.select(*MEASUREMENT_ROW.fieldNames()))
-    store.write_batch(STATION_REJECTS, batch_id,
-                      stations.station_message_rejects(batch).select(*REJECT_ROW.fieldNames()))
+    """Nodes, rejects and measurement edges of one station micro-batch.
+
+    The batch is parsed once and kept while its outputs are written.
+    """
+    parsed = stations.parse_for_graph(spread(batch)).persist()
+    try:
+        info = stations.info_of_parsed(parsed)
+        if archive:
+            store.write_batch(ARCHIVE, batch_id, files.archive_record(info), fmt="json")
+        aq_rows = keyed_rows(vertices.with_keys(info, vertices.AQ_CITY.keys), vertices.AQ_CITY)
+        m_rows = keyed_rows(vertices.with_keys(stations.readings_of_parsed(parsed), vertices.MEASUREMENT.keys),
+                            vertices.MEASUREMENT)
+        store.write_batch(AQ, batch_id, aq_rows.select(*AQ_ROW.fieldNames()))
+        store.write_batch(MEASUREMENT, batch_id, m_rows.select(*MEASUREMENT_ROW.fieldNames()))
+        store.write_batch(STATION_REJECTS, batch_id,
+                          stations.rejects_of_parsed(parsed).select(*REJECT_ROW.fieldNames()))
+    finally:
+        parsed.unpersist()
     link_measurements(store, batch_id)
 
 
@@ -143,8 +151,8 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
 
 def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None:
     """City nodes of one city micro-batch."""
-    rows = keyed_rows(vertices.with_keys(cities.city_info(cities.parse_city_messages(batch)), vertices.CITY.keys),
-                      vertices.CITY)
+    rows = keyed_rows(vertices.with_keys(cities.city_info(cities.parse_city_messages(spread(batch))),
+                                         vertices.CITY.keys), vertices.CITY)
     store.write_batch(CITY, batch_id, rows.select(*CITY_ROW.fieldNames()))
 
 
@@ -159,13 +167,9 @@ def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) ->
 
 def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_station_batch(store, batch, batch_id, archive)
-            if relink:
-                relink_represents(store, batch_id)
-        finally:
-            batch.unpersist()
+        write_station_batch(store, batch, batch_id, archive)
+        if relink:
+            relink_represents(store, batch_id)
     return write
 
 
