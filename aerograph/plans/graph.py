@@ -8,7 +8,7 @@ both edge types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,33 @@ from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sources import tables
 
 
-@dataclass
 class Graph:
-    aq_nodes: DataFrame
-    measurement_nodes: DataFrame
-    city_nodes: DataFrame
-    is_measurement_of: DataFrame
-    represents: DataFrame
+    """Node tables with their edges, derived on first use.
+
+    Station-info and city nodes hold one row per place name.  Where one of
+    them meets the (large) measurement nodes it is materialised and
+    broadcast once its row count proves it small, so the measurements are
+    joined where they were aggregated, without a second shuffle by city.
+    """
+
+    def __init__(self, aq_nodes: DataFrame, measurement_nodes: DataFrame, city_nodes: DataFrame,
+                 is_measurement_of: DataFrame | None = None, represents: DataFrame | None = None):
+        self.aq_nodes = aq_nodes
+        self.measurement_nodes = measurement_nodes
+        self.city_nodes = city_nodes
+        if is_measurement_of is not None:
+            self.__dict__["is_measurement_of"] = is_measurement_of
+        if represents is not None:
+            self.__dict__["represents"] = represents
+
+    @cached_property
+    def is_measurement_of(self) -> DataFrame:
+        return edges.is_measurement_of_edges(self.measurement_nodes,
+                                             broadcast_if_small(self.aq_nodes.select("city")))
+
+    @cached_property
+    def represents(self) -> DataFrame:
+        return edges.represents_edges(self.aq_nodes, self.city_nodes)
 
 
 def station_node_inputs(station_msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,19 +69,8 @@ def city_nodes(city_msgs: DataFrame, mode: str = "upsert") -> DataFrame:
 
 
 def build_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> Graph:
-    """Nodes and edges under the graph store's keys, latest message winning.
-
-    Station-info and city nodes hold one row per place name: they are
-    materialised once and broadcast when their row count proves them small,
-    so the measurement nodes (the large table) are joined where they were
-    aggregated, without a second shuffle by city.
-    """
-    aq = broadcast_if_small(aq_city_nodes(station_msgs))
-    meas = measurement_nodes(station_msgs)
-    city = broadcast_if_small(city_nodes(city_msgs))
-    return Graph(aq, meas, city,
-                 edges.is_measurement_of_edges(meas, aq),
-                 edges.represents_edges(aq, city))
+    """Nodes and edges under the graph store's keys, latest message winning."""
+    return Graph(aq_city_nodes(station_msgs), measurement_nodes(station_msgs), city_nodes(city_msgs))
 
 
 def linked_cities(represents: DataFrame, city_nodes_df: DataFrame) -> DataFrame:
@@ -91,23 +100,25 @@ def city_measurements_of(station_msgs: DataFrame, city_msgs: DataFrame) -> DataF
 
 # ---------------------------------------------------------------- qualified keys
 
-@dataclass
-class QualifiedGraph:
-    aq_nodes: DataFrame
-    measurement_nodes: DataFrame
-    city_nodes: DataFrame
-    is_measurement_of: DataFrame
-    represents: DataFrame
+class QualifiedGraph(Graph):
+    """Nodes keyed by country as well, so same-named places stay apart."""
+
+    @cached_property
+    def is_measurement_of(self) -> DataFrame:
+        return edges.qualified_is_measurement_of_edges(
+            self.measurement_nodes, broadcast_if_small(self.aq_nodes.select("country", "city")))
+
+    @cached_property
+    def represents(self) -> DataFrame:
+        return edges.qualified_represents_edges(self.aq_nodes, self.city_nodes)
 
 
 def build_qualified_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> QualifiedGraph:
-    """Nodes keyed by country as well, so same-named places stay apart."""
-    aq = broadcast_if_small(vertices.vertices(stations.station_info(station_msgs), vertices.QUALIFIED_AQ_CITY))
-    meas = vertices.vertices(stations.explode_readings(station_msgs), vertices.QUALIFIED_MEASUREMENT)
-    city = broadcast_if_small(vertices.vertices(city_node_input(city_msgs), vertices.QUALIFIED_CITY))
-    return QualifiedGraph(aq, meas, city,
-                          edges.qualified_is_measurement_of_edges(meas, aq),
-                          edges.qualified_represents_edges(aq, city))
+    """Nodes and edges under qualified keys, latest message winning."""
+    return QualifiedGraph(
+        vertices.vertices(stations.station_info(station_msgs), vertices.QUALIFIED_AQ_CITY),
+        vertices.vertices(stations.explode_readings(station_msgs), vertices.QUALIFIED_MEASUREMENT),
+        vertices.vertices(city_node_input(city_msgs), vertices.QUALIFIED_CITY))
 
 
 def qualified_city_measurements_from(graph: QualifiedGraph) -> DataFrame:
