@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph import schemas
-from aerograph.functions.payload import json_variant, parse_once, parse_payload, payload_text, is_object
+from aerograph.functions.payload import is_object, json_variant, parse_once, payload_text
 from aerograph.functions.plan import evaluate_once
 
 

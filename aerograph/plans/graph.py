@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aerograph.functions.joins import broadcast_if_small
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sources import tables
+from aerograph.sql import GRAPH, QUALIFIED_GRAPH, with_ctes
 
 
 class Graph:
@@ -195,7 +196,6 @@ def qualified_city_measurements_job(spark: SparkSession, tables_dir: str) -> Dat
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from aerograph.sql import GRAPH, with_ctes
 
 AQ_CITY_NODES_SQL = with_ctes(GRAPH, "SELECT city, country, location FROM aq_nodes")
 MEASUREMENT_NODES_SQL = with_ctes(GRAPH, "SELECT city, lastUpdated, parameter, value, unit FROM measurement_nodes")
@@ -206,7 +206,6 @@ FROM measurement_nodes m JOIN aq_nodes a ON m.city = a.city""")
 REPRESENTS_EDGES_SQL = with_ctes(GRAPH, "SELECT src_city, dst_city, iso2 FROM represents")
 CITY_MEASUREMENTS_SQL = with_ctes(GRAPH, "SELECT * FROM city_measurements")
 
-from aerograph.sql import QUALIFIED_GRAPH
 
 QUALIFIED_AQ_CITY_NODES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT country, city, location FROM q_aq")
 QUALIFIED_MEASUREMENT_NODES_SQL = with_ctes(QUALIFIED_GRAPH, "SELECT * FROM q_meas")

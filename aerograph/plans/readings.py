@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.instants import reading_instant, utc_day
 from aerograph.functions.latest import latest_per_key
+from aerograph.operators import stations
 from aerograph.plans import graph
 from aerograph.session import work_dir
 from aerograph.sinks.tables import read_latest, write_version
 from aerograph.sources import tables
+from aerograph.sql import GRAPH, READING_INSTANT, USABLE, with_ctes
 
 MASS_UNIT = "µg/m³"
 
@@ -152,7 +154,6 @@ def daily_city_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from aerograph.operators import stations
     return approx_distinct_stations(stations.station_places(tables.station_messages(spark, tables_dir)))
 
 
@@ -167,11 +168,15 @@ def lastupdated_spelling_variants_job(spark: SparkSession, tables_dir: str) -> D
 def write_measurement_archive(nodes: DataFrame, path: str) -> str:
     """Measurement nodes as a table partitioned by UTC reading day.
 
-    Unparsable times go to the NULL-day partition.  Rows are clustered by
-    day before writing so each task writes few partition files.
+    Unparsable times go to the NULL-day partition.  Rows are range-partitioned
+    on (day, pollutant, city) before writing: each task holds a contiguous key
+    range, so it writes files for one or a few days, and a day too large for
+    one task is split across several instead of landing in one.
     """
     by_day = with_reading_day(nodes)
-    return write_version(by_day.repartition("reading_day"), path, partition_by=["reading_day"])
+    clustered = (by_day.repartitionByRange("reading_day", "parameter", "city")
+                 .sortWithinPartitions("reading_day", "parameter", "city"))
+    return write_version(clustered, path, partition_by=["reading_day"])
 
 
 def measurement_archive_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +190,6 @@ def measurement_archive_by_day_job(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from aerograph.sql import GRAPH, USABLE, with_ctes
 
 _SUMMARY = GRAPH + "," + USABLE + """,
 summary AS (
@@ -210,7 +214,6 @@ SELECT parameter, rank_no, city, country, mean_value, n_readings FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY parameter ORDER BY mean_value DESC, city ASC) AS INTEGER) AS rank_no
   FROM summary WHERE unit = 'µg/m³') WHERE rank_no <= 10""")
 
-from aerograph.sql import READING_INSTANT
 
 _TIMED = GRAPH + "," + USABLE + f""",
 timed AS (SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM usable)"""

@@ -26,18 +26,19 @@ def _without_case_duplicates(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def json_scan(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
+def json_scan(spark: SparkSession, path: str, cache: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON-lines files with a schema inferred from the data.
 
     Inference runs as a distributed job with case-sensitive names (so a
     message spelling ``City`` next to ``city`` does not fail the scan); the
-    data is then read with the cleaned schema, matching names exactly.
+    data is then read with the cleaned schema, matching names exactly.  On
+    large folders pass ``sampling_ratio`` below 1 to infer from a sample.
     """
     key = "spark.sql.caseSensitive"
     previous = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
-        inferred = spark.read.json(path).schema
+        inferred = spark.read.option("samplingRatio", str(sampling_ratio)).json(path).schema
     finally:
         spark.conf.set(key, previous)
     df = spark.read.schema(_without_case_duplicates(inferred)).json(path)

@@ -165,22 +165,33 @@ def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) ->
     current.unpersist()
 
 
+# Station-info and city labels are folded into a snapshot every this many
+# micro-batches, so per-batch reads of them stay bounded.
+COMPACT_EVERY = 50
+
+
+def compact_place_labels(store: GraphStore, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Fold the small per-place labels periodically (the measurement label is
+    compacted by a separate scheduled job)."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        store.compact(vertices.AQ_CITY, AQ_ROW)
+        store.compact(vertices.CITY, CITY_ROW)
+
+
 def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_station_batch(store, batch, batch_id, archive)
         if relink:
             relink_represents(store, batch_id)
+        compact_place_labels(store, batch_id)
     return write
 
 
 def city_batch_writer(store: GraphStore, retain: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_city_batch(store, batch, batch_id)
-            relink_represents(store, batch_id, retain)
-        finally:
-            batch.unpersist()
+        write_city_batch(store, batch, batch_id)
+        relink_represents(store, batch_id, retain)
+        compact_place_labels(store, batch_id)
     return write
 
 
@@ -194,6 +205,7 @@ def fanout_batch_writer(store: GraphStore, retain: bool = False):
             write_station_batch(store, station_part, batch_id, archive=True)
             write_city_batch(store, city_part, batch_id)
             relink_represents(store, batch_id, retain)
+            compact_place_labels(store, batch_id)
         finally:
             batch.unpersist()
     return write

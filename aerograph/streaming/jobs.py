@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.latest import latest_per_key
 from aerograph.functions.payload import json_variant, payload_text, variant_kind
+from aerograph.operators import cities as city_ops
 from aerograph.operators import gazetteer, snapshots, stations, vertices
 from aerograph.plans import graph as graph_plan
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
 from aerograph.sinks.graph import GraphStore
+from aerograph.sinks.tables import read_latest, write_version
 from aerograph.sources import tables
-from aerograph.sources.topics import folder_stream
+from aerograph.sources.files import json_scan
+from aerograph.sources.topics import folder_stream, topic_stream
 from aerograph.streaming import ingest, stateful
 
 DRAIN = {"availableNow": True}
@@ -41,7 +44,6 @@ def run_to_parquet(stream: DataFrame, root: str, trigger: dict | None = None) ->
 
 def topic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw station messages with delivery position and time, payload untouched."""
-    from aerograph.sources.topics import topic_stream
     return run_to_parquet(topic_stream(_stream(spark, tables_dir, tables.STATION_MESSAGES)),
                           work_dir(spark, "topic-stream"))
 
@@ -93,7 +95,6 @@ def payload_lines_job(spark: SparkSession, tables_dir: str) -> str:
 
 def json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A folder of JSON-lines payloads read with an inferred schema."""
-    from aerograph.sources.files import json_scan
     return json_scan(spark, payload_lines_job(spark, tables_dir))
 
 
@@ -208,8 +209,6 @@ def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_batch_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole graph rebuilt from both topics in one batch; flagship read back."""
-    from aerograph.operators import cities as city_ops
-    from aerograph.sinks.tables import write_version, read_latest
     root = work_dir(spark, "graph-rebuild")
     station_msgs = tables.station_messages(spark, tables_dir)
     city_msgs = tables.city_messages(spark, tables_dir)
@@ -265,8 +264,7 @@ def hourly_city_averages_stream_job(spark: SparkSession, tables_dir: str) -> Dat
     ingest.await_all([q])
     schema = ("city string, location string, parameter string, unit string, hour_start timestamp, "
               "value double, arrival_ts timestamp, seq long, pos int")
-    from pyspark.sql.types import _parse_datatype_string
-    stored = store.read_batches("station_hours", _parse_datatype_string(schema))
+    stored = store.read_batches("station_hours", schema)
     latest = latest_per_key(stored, keys, ["value"], ["arrival_ts", "seq", "pos"])
     return stateful.hourly_averages(latest)
 
@@ -302,7 +300,6 @@ def topic_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gazetteer_publish(lines: DataFrame, topic: str, rejects_path: str) -> None:
     """Type every line, store rejects, publish every accepted city (repeats included)."""
-    from aerograph.sinks.tables import write_version
     typed_all = gazetteer.typed_and_rejected(lines).persist()
     try:
         write_version(typed_all.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"), rejects_path)

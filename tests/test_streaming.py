@@ -149,3 +149,21 @@ def test_archive_exactly_once_across_restart(spark, small):
     back = files.read_archive(spark, f"{root}/archive")
     want = stations.station_info(stations_df).select("country", "location", "city")
     assert same(back, want)
+
+
+def test_compaction_then_more_batches(spark, small):
+    stations_df, _ = small
+    from aerograph.operators import vertices
+    root = work_dir(spark, "test-compact")
+    store = GraphStore(spark, f"{root}/graph", "station")
+    for i in range(3):
+        ingest.write_station_batch(store, stations_df.where(f"seq % 4 = {i}"), i)
+    store.compact(vertices.MEASUREMENT, ingest.MEASUREMENT_ROW)
+    store.compact(vertices.AQ_CITY, ingest.AQ_ROW)
+    # A replay of a folded batch is skipped; a new batch lands after the snapshot.
+    ingest.write_station_batch(store, stations_df.where("seq % 4 = 0"), 0)
+    ingest.write_station_batch(store, stations_df.where("seq % 4 = 3"), 3)
+    g = graph.build_graph(stations_df, stations_df.limit(0))
+    assert same(ingest.measurement_nodes(store), g.measurement_nodes)
+    assert same(ingest.aq_nodes(store), g.aq_nodes)
+    assert same(ingest.is_measurement_of(store), g.is_measurement_of)
