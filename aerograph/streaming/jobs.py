@@ -241,10 +241,43 @@ def console_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stateful views
 
+def start_redelivery_dedup(stream: DataFrame, store: GraphStore, checkpoint: str,
+                           trigger: dict | None = None):
+    """Drop redeliveries as messages stream in.
+
+    Each micro-batch reads the stored per-(payload, hour) last arrivals of
+    earlier batches - only the hours that can still matter - flags its
+    messages, and writes the kept messages and its own state rows under its
+    batch id (a replayed batch is skipped).  Messages are expected in
+    arrival order across micro-batches, as a topic delivers them.
+    """
+    store = store.for_writer("dedup")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            first = batch.agg(F.min(F.floor(F.unix_micros("arrival_ts") / F.lit(stateful.HOUR_MICROS)))).first()[0]
+            own = store.committed_batches("dedup_state").get(batch_id)
+            earlier = None
+            if first is not None:
+                earlier = (store.read_batches("dedup_state", stateful.DEDUP_STATE, exclude={own} if own else None)
+                           .where(F.col("bucket") >= F.lit(first - 1)))
+            store.write_batch("kept", batch_id, stateful.drop_redeliveries(batch, earlier))
+            store.write_batch("dedup_state", batch_id, stateful.redelivery_state(batch))
+        finally:
+            batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def redelivery_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station messages without byte-identical redeliveries within an hour."""
-    return run_to_parquet(stateful.redelivery_dedup(_stream(spark, tables_dir, tables.STATION_MESSAGES)),
-                          work_dir(spark, "dedup"))
+    root = work_dir(spark, "dedup")
+    store = GraphStore(spark, f"{root}/store")
+    q = start_redelivery_dedup(_stream(spark, tables_dir, tables.STATION_MESSAGES), store, f"{root}/checkpoint", DRAIN)
+    ingest.await_all([q])
+    return store.read_batches("kept", "seq long, arrival_ts timestamp, value binary")
 
 
 def hourly_city_averages_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from aerograph.sinks.graph import GraphStore
 from aerograph.sources import tables
 from aerograph.sources.topics import folder_stream
 from aerograph.streaming import ingest, stateful
-from aerograph.streaming.jobs import run_to_parquet
 
 DRAIN = {"availableNow": True}
 
@@ -90,7 +89,10 @@ def test_redelivery_dedup_matches_brute_force(spark, small):
     stations_df, _ = small
     root = work_dir(spark, "test-dedup")
     land(stations_df, f"{root}/topic", 4)
-    got = run_to_parquet(stateful.redelivery_dedup(folder_stream(spark, f"{root}/topic", 1)), f"{root}/out")
+    from aerograph.streaming.jobs import start_redelivery_dedup
+    store = GraphStore(spark, f"{root}/store")
+    ingest.await_all([start_redelivery_dedup(folder_stream(spark, f"{root}/topic", 1), store, f"{root}/ckpt", DRAIN)])
+    got = store.read_batches("kept", "seq long, arrival_ts timestamp, value binary")
     pdf = stations_df.select("seq", "arrival_ts", "value").toPandas().sort_values(["arrival_ts", "seq"])
     last = {}
     keep = []
@@ -104,6 +106,8 @@ def test_redelivery_dedup_matches_brute_force(spark, small):
             keep.append(seq)
         last[key] = pd.Timestamp(ts)
     assert sorted(r.seq for r in got.select("seq").collect()) == sorted(keep)
+    whole = stateful.drop_redeliveries(stations_df)
+    assert sorted(r.seq for r in whole.select("seq").collect()) == sorted(keep)
 
 
 def test_station_latest_stream_equals_batch(spark, small):
