@@ -114,6 +114,29 @@ def lastupdated_spelling_variants(nodes: DataFrame) -> DataFrame:
             .where(F.size("spellings") >= 2))
 
 
+# WHO 2021 air quality guideline levels, 24-hour mean, in µg/m³, for the
+# pollutants reported in mass units that have a 24-hour guideline.
+DAILY_GUIDELINES = {"pm25": 15.0, "pm10": 45.0, "no2": 25.0, "so2": 40.0}
+
+
+def daily_guideline_exceedances(daily: DataFrame, guidelines: dict[str, float] | None = None) -> DataFrame:
+    """Per city and pollutant: days with a daily mean above the 24-hour guideline.
+
+    ``daily`` is the daily city averages table; only mass-unit rows of
+    pollutants with a guideline count.  Returns the number of reported days,
+    the days above the guideline and the highest daily mean.
+    """
+    levels = guidelines or DAILY_GUIDELINES
+    level = F.element_at(F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(v))]),
+                         F.col("parameter"))
+    rows = daily.where((F.col("unit") == MASS_UNIT) & F.col("parameter").isin(list(levels)))
+    return (rows.select("*", level.alias("guideline"))
+            .groupBy("city", "parameter", "guideline")
+            .agg(F.count(F.lit(1)).alias("n_days"),
+                 F.count(F.when(F.col("mean_value") > F.col("guideline"), 1)).alias("n_days_above"),
+                 F.max("mean_value").alias("max_daily_mean")))
+
+
 def with_reading_day(nodes: DataFrame) -> DataFrame:
     return nodes.select(utc_day(reading_instant("lastUpdated")).alias("reading_day"),
                         "city", "lastUpdated", "parameter", "value", "unit")
@@ -153,6 +176,11 @@ def daily_city_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_city_averages(_path(spark, tables_dir))
 
 
+def daily_guideline_exceedances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per city and pollutant whose mean is above the 24-hour guideline."""
+    return daily_guideline_exceedances(daily_city_averages(_path(spark, tables_dir)))
+
+
 def approx_distinct_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_stations(stations.station_places(tables.station_messages(spark, tables_dir)))
 
@@ -223,6 +251,16 @@ SELECT city, parameter, unit, CAST(reading_ts AT TIME ZONE 'UTC' AS DATE) AS rea
        count(*) AS n_readings, avg(value) AS mean_value
 FROM timed WHERE reading_ts IS NOT NULL GROUP BY ALL""")
 
+DAILY_GUIDELINE_EXCEEDANCES_SQL = with_ctes(_TIMED + """,
+daily AS (SELECT city, parameter, unit, CAST(reading_ts AT TIME ZONE 'UTC' AS DATE) AS reading_day,
+                 avg(value) AS mean_value
+          FROM timed WHERE reading_ts IS NOT NULL GROUP BY ALL),
+levels(parameter, guideline) AS (VALUES ('pm25', 15.0), ('pm10', 45.0), ('no2', 25.0), ('so2', 40.0))""", """
+SELECT d.city, d.parameter, l.guideline::DOUBLE AS guideline, count(*) AS n_days,
+       count(*) FILTER (WHERE d.mean_value > l.guideline) AS n_days_above, max(d.mean_value) AS max_daily_mean
+FROM daily d JOIN levels l ON d.parameter = l.parameter WHERE d.unit = 'µg/m³'
+GROUP BY d.city, d.parameter, l.guideline""")
+
 LATEST_CITY_READINGS_SQL = with_ctes(GRAPH + f""",
 path_timed AS (SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM city_measurements)""", """
 SELECT city, parameter, reading_ts, lastUpdated, value, unit FROM path_timed WHERE reading_ts IS NOT NULL
