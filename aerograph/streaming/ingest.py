@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from aerograph.functions.joins import broadcast_if_small
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sinks import files
 from aerograph.sinks.graph import GraphStore, keyed_rows
@@ -94,8 +95,9 @@ def station_rejects(store: GraphStore) -> DataFrame:
 
 def city_measurements(store: GraphStore) -> DataFrame:
     """Flagship path over the stored graph."""
-    linked = (represents(store).select(F.col("src_city").alias("city"), "dst_city")
-              .join(city_nodes(store).select(F.col("city").alias("dst_city"), "country", "population"), "dst_city"))
+    linked = broadcast_if_small(
+        represents(store).select(F.col("src_city").alias("city"), "dst_city")
+        .join(city_nodes(store).select(F.col("city").alias("dst_city"), "country", "population"), "dst_city"))
     return (measurement_nodes(store).join(linked, "city")
             .select("city", "country", "population", "parameter", "lastUpdated", "value", "unit"))
 
