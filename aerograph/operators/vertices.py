@@ -65,6 +65,10 @@ def vertices(rows: DataFrame, spec: NodeSpec, mode: str = "upsert") -> DataFrame
         return keyed.select(*spec.columns)
     if mode == "upsert":
         return latest_per_key(keyed, spec.keys, spec.values, spec.order).select(*spec.columns)
+    if mode == "error":
+        if not key_conflicts(rows, spec).isEmpty():
+            raise ValueError(f"{spec.label}: some keys arrive more than once; see key_conflicts()")
+        return keyed.select(*spec.columns)
     raise ValueError(f"unknown node write mode: {mode}")
 
 

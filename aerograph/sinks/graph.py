@@ -162,3 +162,15 @@ def keyed_rows(rows: DataFrame, spec: NodeSpec) -> DataFrame:
     """Rows of one batch reduced to the latest per key, ordering kept."""
     values = list(spec.values) + list(spec.order)
     return latest_per_key(rows, spec.keys, values, spec.order)
+
+
+def export_nodes(nodes: DataFrame, label: str, keys: Sequence[str], options: dict[str, str],
+                 data_source: str = "org.neo4j.spark.DataSource") -> None:
+    """Export a node table to a graph database through its Spark connector.
+
+    Connection, credentials and save mode are passed in ``options`` by the
+    caller (from configuration, never from code).  Needs the connector on the
+    classpath.
+    """
+    (nodes.write.format(data_source).mode("overwrite")
+     .options(**options).option("labels", label).option("node.keys", ",".join(keys)).save())

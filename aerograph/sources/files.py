@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -43,3 +44,37 @@ def json_scan(spark: SparkSession, path: str, cache: bool = False, sampling_rati
         spark.conf.set(key, previous)
     df = spark.read.schema(_without_case_duplicates(inferred)).json(path)
     return df.cache() if cache else df
+
+
+def number_by_position(df: DataFrame, column: str = "line_no") -> DataFrame:
+    """Add a 1-based position in read order to a freshly scanned single file.
+
+    The scan's tasks read consecutive byte ranges of the file in partition
+    order, so the position is the partition's offset (from per-partition
+    counts, one small row per partition) plus the row's index inside its
+    partition.  No global sort and no single-task window over the rows.
+    """
+    tagged = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(column, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1)
+            .drop("_pid", "_mid", "_first", "_offset"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file (UTF-8) as (line_no, line), lines numbered from 1 in file order."""
+    text = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return number_by_position(text, "line_no").select("line_no", "line")
+
+
+def read_coordinate_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A user's comma-separated coordinate table with a header, types inferred.
+
+    Returns the file's columns plus ``file_path`` and ``row_index`` (the
+    0-based row position), the layout the geocoding jobs number rows from.
+    """
+    csv = spark.read.csv(path, header=True, inferSchema=True)
+    numbered = number_by_position(csv, "_pos")
+    return numbered.select(*csv.columns, F.lit(path).alias("file_path"), (F.col("_pos") - 1).alias("row_index"))

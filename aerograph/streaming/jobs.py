@@ -15,7 +15,9 @@ from aerograph.functions.latest import latest_per_key
 from aerograph.functions.payload import json_variant, payload_text, variant_kind
 from aerograph.operators import cities as city_ops
 from aerograph.operators import gazetteer, snapshots, stations, vertices
+from aerograph.operators.geocode import latest_stream_answers
 from aerograph.plans import graph as graph_plan
+from aerograph.plans.geocoding import geocode_messages
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
 from aerograph.sinks.graph import GraphStore
@@ -229,6 +231,24 @@ def city_rejects(parsed_cities: DataFrame) -> DataFrame:
     return parsed_cities.where(F.col("name").isNull()).select("seq", "arrival_ts", F.lit("no_city").alias("reason"))
 
 
+def start_geocode_stream(stream: DataFrame, replies: DataFrame, store: GraphStore, checkpoint: str,
+                         trigger: dict | None = None):
+    """Geocode station messages as they stream in (stream rule).
+
+    Each micro-batch looks up its distinct coordinate pairs once in the
+    latest reply per pair and stores the geocoded messages under its batch id.
+    """
+    store = store.for_writer("geocode")
+    answers = latest_stream_answers(replies)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        places = stations.station_places(batch)
+        store.write_batch("geocoded", batch_id, geocode_messages(places, answers))
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def console_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-info rows printed to the console untruncated, also returned."""
     stream = stations.station_info(_stream(spark, tables_dir, tables.STATION_MESSAGES)).select("country", "location", "city")
