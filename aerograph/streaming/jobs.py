@@ -25,6 +25,7 @@ from aerograph.sinks.tables import read_latest, write_version
 from aerograph.sources import tables
 from aerograph.sources.files import json_scan
 from aerograph.sources.topics import folder_stream, topic_stream
+from aerograph.sql import READING_INSTANT, READING_ROWS, with_ctes
 from aerograph.streaming import ingest, stateful
 
 DRAIN = {"availableNow": True}
@@ -404,3 +405,42 @@ def snapshot_poller(spark: SparkSession, landing_folder: str, topic: str, checkp
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+TOPIC_STREAM_SQL = "SELECT seq, topic_partition, topic_offset, arrival_ts, value FROM station_messages"
+
+REDELIVERY_DEDUP_STREAM_SQL = """
+SELECT seq, arrival_ts, value FROM (
+  SELECT seq, arrival_ts, value,
+         lag(arrival_ts) OVER (PARTITION BY value ORDER BY arrival_ts, seq) AS prev
+  FROM station_messages WHERE value IS NOT NULL AND octet_length(value) > 0)
+WHERE prev IS NULL OR arrival_ts - prev > INTERVAL 1 HOUR
+UNION ALL
+SELECT seq, arrival_ts, value FROM station_messages WHERE value IS NULL OR octet_length(value) = 0"""
+
+_TIMED_READINGS = READING_ROWS + f""",
+timed_readings AS (
+  SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM reading_rows
+)"""
+
+HOURLY_CITY_AVERAGES_STREAM_SQL = with_ctes(_TIMED_READINGS + """,
+station_hours AS (
+  SELECT city, location, parameter, unit, date_trunc('hour', reading_ts) AS hour_start, value
+  FROM timed_readings
+  WHERE city IS NOT NULL AND parameter IS NOT NULL AND unit IS NOT NULL AND location IS NOT NULL
+    AND value IS NOT NULL AND value >= 0 AND reading_ts IS NOT NULL
+    AND arrival_ts <= date_trunc('hour', reading_ts) + INTERVAL 4 HOUR
+  QUALIFY row_number() OVER (PARTITION BY city, location, parameter, unit, date_trunc('hour', reading_ts)
+                             ORDER BY arrival_ts DESC, seq DESC, pos DESC) = 1
+)""", """
+SELECT city, parameter, unit, hour_start, count(*) AS n_stations, avg(value) AS mean_value
+FROM station_hours GROUP BY city, parameter, unit, hour_start""")
+
+STATION_LATEST_STREAM_SQL = with_ctes(_TIMED_READINGS, """
+SELECT location, parameter, city, reading_ts, lastUpdated, value, unit FROM timed_readings
+WHERE location IS NOT NULL AND parameter IS NOT NULL AND reading_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY location, parameter
+                           ORDER BY reading_ts DESC, arrival_ts DESC, seq DESC, pos DESC) = 1""")

@@ -182,3 +182,36 @@ def test_nearest_city_and_row_numbers_against_python(spark, tables):
         best = min(inside)
         assert (g.city, g.city_id) == (cities[best[3]][0], cities[best[3]][1]), i
         assert math.isclose(g.distance_km, float(dist[best[3]]), rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_approximate_queries_within_bounds(spark, tables):
+    from aerograph.plans import graph, readings
+    from aerograph.operators import stations
+    from aerograph.sources import tables as landed
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    nodes = graph.measurement_nodes_job(spark, d).collect()
+    groups = {}
+    for r in nodes:
+        if r.value is not None and r.parameter is not None and r.unit is not None and r.value >= 0:
+            groups.setdefault((r.parameter, r.unit), []).append(r.value)
+    got = {(r.parameter, r.unit): r for r in readings.approx_reading_quantiles_job(spark, d).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].n == n
+        for q, v in ((0.5, got[key].p50), (0.9, got[key].p90), (0.99, got[key].p99)):
+            assert v in values
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1e-9, (key, q)
+
+    places = stations.station_places(landed.station_messages(spark, d)).collect()
+    exact = {}
+    for r in places:
+        if r.city is not None and r.location is not None:
+            exact.setdefault(r.city, set()).add(r.location)
+    est = {r.city: r.n_stations for r in readings.approx_distinct_stations_job(spark, d).collect()}
+    assert set(est) == set(exact)
+    within = sum(abs(est[c] - len(s)) <= math.ceil(0.05 * len(s)) for c, s in exact.items())
+    assert within >= 0.95 * len(exact)
