@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerograph.session import checkpoint_root
@@ -13,13 +15,14 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` once and mark it for broadcast if its row count is within ``max_rows``.
+    """Materialise ``df`` once and mark it for broadcast if it has at most ``max_rows`` rows.
 
     The side is written with a reliable checkpoint (in the shared checkpoint
-    folder) so its lineage - usually a scan and aggregation of a topic - is
-    not recomputed for the count and again for the join, and survives a lost
-    executor.
+    folder), so its lineage - usually a scan and aggregation of a topic - is
+    computed once, survives a lost executor, and is counted while it is
+    written (an observed metric, no extra pass).
     """
     checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    stored = df.observe(rows, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return F.broadcast(stored) if rows.get["n"] <= max_rows else stored
