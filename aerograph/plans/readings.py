@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.instants import reading_instant, utc_day
 from aerograph.functions.latest import latest_per_key
+from aerograph.functions.plan import evaluate_once
 from aerograph.operators import stations
 from aerograph.plans import graph
 from aerograph.session import work_dir
@@ -71,7 +72,7 @@ def top_polluted_cities(city_summary: DataFrame, k: int = 10) -> DataFrame:
 
 def latest_city_readings(path_rows: DataFrame) -> DataFrame:
     """Per city and pollutant, the reading with the newest parsed time."""
-    timed = path_rows.select("*", reading_instant("lastUpdated").alias("reading_ts")).where(
+    timed = evaluate_once(path_rows.select("*", reading_instant("lastUpdated").alias("reading_ts"))).where(
         F.col("reading_ts").isNotNull())
     return latest_per_key(timed, ["city", "parameter"], ["reading_ts", "lastUpdated", "value", "unit"],
                           ["reading_ts", "lastUpdated"])
@@ -79,7 +80,8 @@ def latest_city_readings(path_rows: DataFrame) -> DataFrame:
 
 def daily_city_averages(path_rows: DataFrame) -> DataFrame:
     """Per city, pollutant, unit and UTC day: number and mean of readings."""
-    timed = usable_readings(path_rows).select("*", utc_day(reading_instant("lastUpdated")).alias("reading_day"))
+    timed = evaluate_once(usable_readings(path_rows).select(
+        "*", utc_day(reading_instant("lastUpdated")).alias("reading_day")))
     return (timed.where(F.col("reading_day").isNotNull())
             .groupBy("city", "parameter", "unit", "reading_day")
             .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_value")))
@@ -107,7 +109,8 @@ def approx_reading_quantiles(nodes: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def lastupdated_spelling_variants(nodes: DataFrame) -> DataFrame:
     """Measurement keys split by different spellings of one reading instant."""
-    timed = nodes.select("parameter", "city", "lastUpdated", reading_instant("lastUpdated").alias("reading_ts"))
+    timed = evaluate_once(nodes.select("parameter", "city", "lastUpdated",
+                                       reading_instant("lastUpdated").alias("reading_ts")))
     return (timed.where(F.col("reading_ts").isNotNull())
             .groupBy("parameter", "city", "reading_ts")
             .agg(F.array_sort(F.collect_set("lastUpdated")).alias("spellings"))
