@@ -21,7 +21,7 @@ def messages(spark):
     return sm, cm
 
 
-def test_reference_keys(spark):
+def test_store_keys(spark):
     sm, cm = messages(spark)
     g = graph.build_graph(sm, cm)
     counts = [g.aq_nodes.count(), g.measurement_nodes.count(), g.city_nodes.count(),
