@@ -9,6 +9,7 @@ T1, T2 = "2026-03-01T10:00:00Z", "2026-03-01T11:00:00Z"
 
 
 def messages(spark):
+    """Made-up station and city messages where names collide across countries."""
     sm = topic_rows(spark, [
         station("Rome", "IT", "R1", [(T1, "pm25", 10.0), (T1, "no2", 20.0)]),
         station("Rome", "IT", "R2", [(T1, "pm25", 12.0)]),

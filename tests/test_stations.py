@@ -5,6 +5,7 @@ from __future__ import annotations
 from aerograph.operators import stations
 from tests.helpers import topic_rows
 
+# Payloads made up for the test, including deliberately broken JSON.
 PAYLOADS = [
     '{"city":"A","measurements":[{"parameter":"p","value":3,"x":1}]}',
     '{"city":"A","measurements":[]}',
