@@ -130,7 +130,7 @@ def daily_guideline_exceedances(daily: DataFrame, guidelines: dict[str, float] |
     the days above the guideline and the highest daily mean.
     """
     levels = guidelines or DAILY_GUIDELINES
-    level = F.element_at(F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(v))]),
+    level = F.try_element_at(F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(v))]),
                          F.col("parameter"))
     rows = daily.where((F.col("unit") == MASS_UNIT) & F.col("parameter").isin(list(levels)))
     return (rows.select("*", level.alias("guideline"))
