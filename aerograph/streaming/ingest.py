@@ -57,6 +57,9 @@ ARCHIVE_ROW = T.StructType([
     T.StructField("city", T.StringType())])
 
 AQ, MEASUREMENT, CITY = "AQCityInfo", "Measurement", "City"
+# Up to this many place names first seen in one micro-batch are looked up in
+# the stored measurements by an IN filter; more fall back to a join.
+NEW_CITY_LOOKUP_LIMIT = 1000
 IS_MEASUREMENT_OF, REPRESENTS = "IS_MEASUREMENT_OF", "REPRESENTS"
 REPRESENTS_RETAINED = "REPRESENTS_RETAINED"
 STATION_REJECTS, ARCHIVE = "station_rejects", "archive"
@@ -118,7 +121,10 @@ def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, arch
         m_rows = keyed_rows(vertices.with_keys(stations.readings_of_parsed(parsed), vertices.MEASUREMENT.keys),
                             vertices.MEASUREMENT)
         store.write_batch(AQ, batch_id, aq_rows.select(*AQ_ROW.fieldNames()))
-        store.write_batch(MEASUREMENT, batch_id, m_rows.select(*MEASUREMENT_ROW.fieldNames()))
+        # Sorted by city inside each file, so row-group statistics let a lookup
+        # of a few cities skip the rest of the stored measurements.
+        store.write_batch(MEASUREMENT, batch_id,
+                          m_rows.select(*MEASUREMENT_ROW.fieldNames()).sortWithinPartitions("city"))
         store.write_batch(STATION_REJECTS, batch_id,
                           stations.rejects_of_parsed(parsed).select(*REJECT_ROW.fieldNames()))
     finally:
@@ -145,8 +151,12 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
         snap = store.latest_snapshot(AQ)
         if snap is not None:
             first_seen = first_seen.join(spark.read.schema(AQ_ROW).parquet(snap).select("city"), "city", "left_anti")
-        if not first_seen.isEmpty():
+        new_cities = [r.city for r in first_seen.limit(NEW_CITY_LOOKUP_LIMIT + 1).collect()]
+        if new_cities:
             older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW).select("parameter", "city", "lastUpdated")
+            if len(new_cities) <= NEW_CITY_LOOKUP_LIMIT:
+                # A handful of new places: pushed down as an IN filter to the scan.
+                older = older.where(F.col("city").isin(new_cities))
             created = created.unionByName(edges.is_measurement_of_edges(older.distinct(), first_seen))
     store.write_batch(IS_MEASUREMENT_OF, batch_id, created.distinct())
 
