@@ -155,11 +155,13 @@ def city_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def is_measurement_of_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement -> station-info edges on equal city."""
     msgs = tables.station_messages(spark, tables_dir)
     return edges.is_measurement_of_edges(measurement_nodes(msgs), broadcast_if_small(aq_city_nodes(msgs)))
 
 
 def represents_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-info -> city edges on equal name and country code."""
     station_msgs, city_msgs = _topics(spark, tables_dir)
     return edges.represents_edges(aq_city_nodes(station_msgs), city_nodes(city_msgs))
 
@@ -170,22 +172,27 @@ def city_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qualified_aq_city_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-info nodes keyed by (country, city)."""
     return build_qualified_graph(*_topics(spark, tables_dir)).aq_nodes
 
 
 def qualified_measurement_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement nodes keyed by (country, city, location, parameter, lastUpdated)."""
     return build_qualified_graph(*_topics(spark, tables_dir)).measurement_nodes
 
 
 def qualified_city_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City nodes keyed by (iso2, name)."""
     return build_qualified_graph(*_topics(spark, tables_dir)).city_nodes
 
 
 def qualified_is_measurement_of_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualified measurement -> station-info edges."""
     return build_qualified_graph(*_topics(spark, tables_dir)).is_measurement_of
 
 
 def qualified_represents_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualified station-info -> city edges."""
     return build_qualified_graph(*_topics(spark, tables_dir)).represents
 
 

@@ -156,26 +156,32 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_pollution_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, pollutant and unit: count, mean, min and max of the readings."""
     return _summary(spark, tables_dir).drop("sum_value")
 
 
 def country_pollution_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, pollutant and unit: reporting cities, readings and mean."""
     return country_pollution_summary(_summary(spark, tables_dir))
 
 
 def population_weighted_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and pollutant: population-weighted mean of city means (mass units)."""
     return population_weighted_exposure(_summary(spark, tables_dir))
 
 
 def top_polluted_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pollutant: the ten cities with the highest mean (mass units)."""
     return top_polluted_cities(_summary(spark, tables_dir))
 
 
 def latest_city_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and pollutant: the reading with the newest time."""
     return latest_city_readings(_path(spark, tables_dir))
 
 
 def daily_city_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, pollutant, unit and UTC day: number and mean of readings."""
     return daily_city_averages(_path(spark, tables_dir))
 
 
@@ -185,14 +191,17 @@ def daily_guideline_exceedances_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_distinct_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct stations per reported city."""
     return approx_distinct_stations(stations.station_places(tables.station_messages(spark, tables_dir)))
 
 
 def approx_reading_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile per pollutant and unit."""
     return approx_reading_quantiles(graph.measurement_nodes_job(spark, tables_dir))
 
 
 def lastupdated_spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement keys split by different spellings of one reading time."""
     return lastupdated_spelling_variants(graph.measurement_nodes_job(spark, tables_dir))
 
 
