@@ -115,13 +115,14 @@ class GraphStore:
         return self._read([snap] if snap else [], schema)
 
     # -- node tables
-    def node_rows(self, spec: NodeSpec, schema: StructType) -> DataFrame:
-        """Stored rows of a label that can still win: snapshot + unfolded batches."""
+    def node_rows(self, spec: NodeSpec, schema: StructType, exclude: set[str] | None = None) -> DataFrame:
+        """Stored rows of a label that can still win: snapshot + unfolded batches
+        (except the batch folders in ``exclude``)."""
         snap = self.latest_snapshot(spec.label)
         if snap is None:
-            return self.read_batches(spec.label, schema)
+            return self.read_batches(spec.label, schema, exclude=exclude)
         base = self.spark.read.schema(schema).parquet(snap)
-        return base.unionByName(self.read_batches(spec.label, schema, exclude=self._folded(snap)))
+        return base.unionByName(self.read_batches(spec.label, schema, exclude=self._folded(snap) | (exclude or set())))
 
     def current_nodes(self, spec: NodeSpec, schema: StructType, with_order: bool = False) -> DataFrame:
         """Current node table: the latest stored row per key."""

@@ -133,18 +133,25 @@ def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, arch
 
 
 def link_measurements(store: GraphStore, batch_id: int) -> None:
-    """IS_MEASUREMENT_OF edges created by batch ``batch_id`` (from stored rows)."""
+    """IS_MEASUREMENT_OF edges created by batch ``batch_id`` (from stored rows).
+
+    This batch's measurements are linked to every stored station-info node;
+    station-info cities seen for the first time are linked to the
+    measurements stored by other batches.
+    """
     if batch_id in store.committed_batches(IS_MEASUREMENT_OF):
         return
     spark = store.spark
-    meas_batches = store.committed_batches(MEASUREMENT)
-    this_meas = (spark.read.schema(MEASUREMENT_ROW).parquet(meas_batches[batch_id])
-                 if batch_id in meas_batches else spark.createDataFrame([], MEASUREMENT_ROW))
+    meas_folder = store.committed_batches(MEASUREMENT).get(batch_id)
+    this_meas = (spark.read.schema(MEASUREMENT_ROW).parquet(meas_folder)
+                 if meas_folder else spark.createDataFrame([], MEASUREMENT_ROW))
     all_aq = store.node_rows(vertices.AQ_CITY, AQ_ROW).select("city").distinct()
     created = edges.is_measurement_of_edges(this_meas, all_aq)
 
     aq_folder = store.committed_batches(AQ).get(batch_id)
-    if aq_folder is not None:
+    other_meas = (any(f != meas_folder for f in store.committed(MEASUREMENT).values())
+                  or store.latest_snapshot(MEASUREMENT) is not None)
+    if aq_folder is not None and other_meas:
         this_aq = spark.read.schema(AQ_ROW).parquet(aq_folder).select("city")
         others = store.read_batches(AQ, AQ_ROW, exclude={aq_folder}).select("city")
         first_seen = this_aq.join(others, "city", "left_anti")
@@ -153,7 +160,8 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
             first_seen = first_seen.join(spark.read.schema(AQ_ROW).parquet(snap).select("city"), "city", "left_anti")
         new_cities = [r.city for r in first_seen.limit(NEW_CITY_LOOKUP_LIMIT + 1).collect()]
         if new_cities:
-            older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW).select("parameter", "city", "lastUpdated")
+            older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW, exclude={meas_folder} if meas_folder else None)
+            older = older.select("parameter", "city", "lastUpdated")
             if len(new_cities) <= NEW_CITY_LOOKUP_LIMIT:
                 # A handful of new places: pushed down as an IN filter to the scan.
                 older = older.where(F.col("city").isin(new_cities))
