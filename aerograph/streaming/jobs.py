@@ -390,21 +390,27 @@ def snapshot_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("value").cast("string").alias("message"))
 
 
-def snapshot_poller(spark: SparkSession, landing_folder: str, topic: str, checkpoint: str,
-                    interval: str = "30 minutes"):
+def snapshot_poller(spark: SparkSession, landing_folder: str, topic: str, store: GraphStore, checkpoint: str,
+                    interval: str = "30 minutes", trigger: dict | None = None):
     """Live poller: landed responses are published on a processing-time trigger.
 
-    The first micro-batch runs at start-up, later ones every ``interval``;
-    failed fetches are counted into the query's progress metrics.
+    The first micro-batch runs at start-up, later ones every ``interval``.
+    Each batch publishes the results of its successful responses and stores
+    its failed fetches (with reasons) under its batch id, so they can be
+    counted and a replayed batch adds nothing twice.
     """
     schema = "fetch_id long, fetched_at timestamp, status int, content_type string, body string"
     stream = spark.readStream.schema(schema).parquet(landing_folder)
+    store = store.for_writer("poller")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshot_publish(batch, topic)
+        if batch_id in store.committed_batches("poll_failures"):
+            return
+        failures = snapshot_publish(batch, topic)
+        store.write_batch("poll_failures", batch_id, failures)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+            .trigger(**(trigger or {"processingTime": interval})).start())
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
