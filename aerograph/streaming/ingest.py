@@ -177,12 +177,22 @@ def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None
 
 
 def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) -> None:
-    """Recompute REPRESENTS from current nodes; optionally keep a never-removing log."""
+    """Recompute REPRESENTS from current nodes; optionally keep a never-removing log.
+
+    A new version is written only when the edge set changed, so a long run
+    adds versions only as places appear or change country.
+    """
     current = edges.represents_edges(aq_nodes(store), city_nodes(store)).persist()
-    store.write_snapshot(REPRESENTS, current)
-    if retain:
-        store.write_batch(REPRESENTS_RETAINED, batch_id, current)
-    current.unpersist()
+    try:
+        previous = represents(store) if store.latest_snapshot(REPRESENTS) else None
+        changed = (previous is None or not current.exceptAll(previous).isEmpty()
+                   or not previous.exceptAll(current).isEmpty())
+        if changed:
+            store.write_snapshot(REPRESENTS, current)
+        if retain:
+            store.write_batch(REPRESENTS_RETAINED, batch_id, current)
+    finally:
+        current.unpersist()
 
 
 # Station-info and city labels are folded into a snapshot every this many
