@@ -48,24 +48,23 @@ class Graph:
         return edges.represents_edges(self.aq_nodes, self.city_nodes)
 
 
-def station_node_inputs(station_msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(station-info rows, reading rows) of the station topic."""
-    return stations.station_info(station_msgs), stations.explode_readings(station_msgs)
-
-
 def city_node_input(city_msgs: DataFrame) -> DataFrame:
+    """City-node property rows of the city topic, one per message."""
     return cities.city_info(cities.parse_city_messages(city_msgs))
 
 
 def aq_city_nodes(station_msgs: DataFrame, mode: str = "upsert") -> DataFrame:
+    """Station-info nodes (one per city name) of the station topic."""
     return vertices.vertices(stations.station_info(station_msgs), vertices.AQ_CITY, mode)
 
 
 def measurement_nodes(station_msgs: DataFrame, mode: str = "upsert") -> DataFrame:
+    """Measurement nodes (one per pollutant, city and reading time)."""
     return vertices.vertices(stations.explode_readings(station_msgs), vertices.MEASUREMENT, mode)
 
 
 def city_nodes(city_msgs: DataFrame, mode: str = "upsert") -> DataFrame:
+    """City nodes (one per name) of the city topic."""
     return vertices.vertices(city_node_input(city_msgs), vertices.CITY, mode)
 
 
