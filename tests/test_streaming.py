@@ -171,3 +171,17 @@ def test_compaction_then_more_batches(spark, small):
     assert same(ingest.measurement_nodes(store), g.measurement_nodes)
     assert same(ingest.aq_nodes(store), g.aq_nodes)
     assert same(ingest.is_measurement_of(store), g.is_measurement_of)
+
+
+def test_stream_geocoding_equals_batch(spark, sf001):
+    from aerograph.plans import geocoding
+    from aerograph.streaming.jobs import start_geocode_stream
+    root = work_dir(spark, "test-geostream")
+    land(tables.station_messages(spark, sf001), f"{root}/topic", 3)
+    store = GraphStore(spark, f"{root}/store")
+    q = start_geocode_stream(folder_stream(spark, f"{root}/topic", 1), tables.geocoder_replies(spark, sf001),
+                             store, f"{root}/ckpt", DRAIN)
+    ingest.await_all([q])
+    got = store.read_batches("geocoded", "seq long, latitude double, longitude double, reported_city string, "
+                                         "geocoded_city string")
+    assert same(got, geocoding.geocode_stream_job(spark, sf001))
