@@ -15,9 +15,12 @@ from aerograph.functions.latest import latest_per_key
 from aerograph.functions.payload import json_variant, payload_text, variant_kind
 from aerograph.operators import cities as city_ops
 from aerograph.operators import gazetteer, snapshots, stations, vertices
+from aerograph.operators import geocode
 from aerograph.operators.geocode import latest_stream_answers
 from aerograph.plans import graph as graph_plan
-from aerograph.plans.geocoding import geocode_messages
+from aerograph.plans.geocoding import (DEFAULT_RADIUS_KM, geocode_messages, latest_station_positions,
+                                       station_city_mismatch)
+from aerograph.plans.reports import station_registry
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
 from aerograph.sinks.graph import GraphStore
@@ -323,6 +326,59 @@ def hourly_city_averages_stream_job(spark: SparkSession, tables_dir: str) -> Dat
     return stateful.hourly_averages(latest)
 
 
+def drain_keyed_aggregation(aggregated: DataFrame, keys: list[str], root: str,
+                            trigger: dict | None = None) -> DataFrame:
+    """Run a streaming aggregation in update mode and return its final rows.
+
+    Each micro-batch's updated rows are stored under its batch id (a replay
+    is skipped); the final table is the last update per key.
+    """
+    spark = aggregated.sparkSession
+    store = GraphStore(spark, f"{root}/store", "aggregate")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch("updates", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
+
+    q = (aggregated.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or DRAIN)).start())
+    ingest.await_all([q])
+    schema = aggregated.schema.add("_batch", "long")
+    updates = store.read_batches("updates", schema)
+    values = [c for c in aggregated.columns if c not in keys]
+    return latest_per_key(updates, keys, values, ["_batch"])
+
+
+def station_registry_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station, kept by a streaming aggregation over the station topic."""
+    places = stations.station_places(_stream(spark, tables_dir, tables.STATION_MESSAGES))
+    return drain_keyed_aggregation(station_registry(places), ["location"], work_dir(spark, "registry")).select(
+        "location", "city", "country", "latitude", "longitude", "first_seen", "last_seen", "n_messages")
+
+
+def streamed_station_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid position (and reported city) per station, kept while streaming."""
+    places = stations.station_places(_stream(spark, tables_dir, tables.STATION_MESSAGES))
+    return drain_keyed_aggregation(latest_station_positions(places), ["location"], work_dir(spark, "positions"))
+
+
+def station_nearest_city_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest city per station from streamed positions, with the reported city."""
+    positions = streamed_station_positions(spark, tables_dir).withColumnRenamed("city", "city_reported")
+    cities = gazetteer.typed_gazetteer(tables.gazetteer_lines(spark, tables_dir))
+    return geocode.nearest_city(positions, "location", cities, DEFAULT_RADIUS_KM, carry=("city_reported",))
+
+
+def station_nearest_city_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest gazetteer city to each station's latest valid position (streamed)."""
+    return station_nearest_city_stream(spark, tables_dir).select(
+        "location", "latitude", "longitude", "city", "city_id", "distance_km")
+
+
+def station_city_mismatch_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose reported city disagrees with the nearest gazetteer city (streamed)."""
+    return station_city_mismatch(station_nearest_city_stream(spark, tables_dir))
+
+
 def station_latest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and pollutant, the newest reading, kept by a streaming aggregation."""
     root = work_dir(spark, "station-latest")

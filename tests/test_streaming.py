@@ -185,3 +185,13 @@ def test_stream_geocoding_equals_batch(spark, sf001):
     got = store.read_batches("geocoded", "seq long, latitude double, longitude double, reported_city string, "
                                          "geocoded_city string")
     assert same(got, geocoding.geocode_stream_job(spark, sf001))
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_streamed_station_views_equal_batch(spark, tables_name):
+    from aerograph.plans import geocoding, reports
+    from aerograph.streaming import jobs as stream_jobs
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables_name)
+    assert same(stream_jobs.station_registry_stream_job(spark, d), reports.station_registry_job(spark, d))
+    assert same(stream_jobs.station_nearest_city_stream_job(spark, d), geocoding.station_nearest_city_job(spark, d))
+    assert same(stream_jobs.station_city_mismatch_stream_job(spark, d), geocoding.station_city_mismatch_job(spark, d))
