@@ -215,3 +215,104 @@ def test_approximate_queries_within_bounds(spark, tables):
     assert set(est) == set(exact)
     within = sum(abs(est[c] - len(s)) <= math.ceil(0.05 * len(s)) for c, s in exact.items())
     assert within >= 0.95 * len(exact)
+
+
+def batch_rule(reply):
+    """Batch city rule written directly from its definition."""
+    status, body = reply["status"], reply["body"]
+    if status is None:
+        return None, "transport"
+    if status != 200:
+        return "---", None
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return None, "unparsable"
+    if "address" in doc and not isinstance(doc["address"], dict):
+        return None, "unparsable"
+    address = doc.get("address", {})
+    if isinstance(address.get("city"), str) and address["city"] != "":
+        return address["city"], None
+    if "town" in address:
+        town = address["town"]
+        return (town if town is None or isinstance(town, str) else json.dumps(town)), None
+    return "---", None
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_geocode_batch_against_python(spark, tables):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    replies = table(d, "geocoder_replies")
+    best = {}
+    for r in replies:
+        if r["status"] is None:
+            continue
+        key = (r["latitude"], r["longitude"])
+        rank = (r["status"] == 200, r["requested_at"], r["request_id"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    got = {r.row_no: (r.city, r.error) for r in geocoding.coordinates_geocode_batch_job(spark, d).collect()}
+    for i, p in enumerate(table(d, "coordinate_points"), start=1):
+        key = (p["latitude"], p["longitude"])
+        if p["latitude"] is None or p["longitude"] is None or key not in best:
+            assert got[i] == (None, "no_reply"), i
+            continue
+        city, error = batch_rule(best[key][1])
+        assert got[i] == ((None, "unparsable") if error == "unparsable" else (city, None)), i
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_name_collisions_against_python(spark, tables):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    names = {}
+    for r in table(d, "gazetteer_lines"):
+        if r["line_no"] > 1:
+            row, _ = type_line(split_line(r["line"]))
+            if row:
+                names.setdefault(row["name"], []).append(row["iso2"])
+    want = {n: (sorted(set(c)), len(c)) for n, c in names.items() if len(set(c)) >= 2}
+    got = {r.name: (list(r.iso2_codes), r.n_lines) for r in gazetteer_jobs.city_name_collisions_job(spark, d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_station_mismatch_against_python(spark, tables):
+    from aerograph.operators import geocode, stations
+    from aerograph.sources import tables as landed
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    places = stations.station_places(landed.station_messages(spark, d))
+    near = geocoding.station_nearest_city(places, gazetteer_jobs.typed_gazetteer_job(spark, d)).collect()
+    want = set()
+    for r in near:
+        rep = r.city_reported.strip().casefold() if r.city_reported is not None else None
+        agree = (r.city != geocode.NO_CITY and rep is not None
+                 and (rep == r.city.strip().casefold() or (r.city_ascii is not None and rep == r.city_ascii.strip().casefold())))
+        if not agree:
+            want.add(r.location)
+    got = {r.location for r in geocoding.station_city_mismatch_job(spark, d).collect()}
+    assert got == want
+
+
+def test_publish_and_store_round_trips(spark, sf001):
+    from aerograph.plans import graph, readings, reports
+    d = sf001
+    published = sorted((r.line_no, r.value) for r in stream_jobs.gazetteer_publish_job(spark, d).collect())
+    assert published == sorted((r.line_no, r.value) for r in gazetteer_jobs.city_message_json_job(spark, d).collect())
+    counts = {r.element_name: r.n_rows for r in stream_jobs.graph_sink_job(spark, d).collect()}
+    g = graph.build_graph(landed_topics(spark, d)[0], landed_topics(spark, d)[1])
+    assert counts == {"AQCityInfo": g.aq_nodes.count(), "Measurement": g.measurement_nodes.count(),
+                      "City": g.city_nodes.count(), "IS_MEASUREMENT_OF": g.is_measurement_of.count(),
+                      "REPRESENTS": g.represents.count()}
+    archived = readings.measurement_archive_by_day_job(spark, d)
+    direct = readings.with_reading_day(graph.measurement_nodes_job(spark, d))
+    assert archived.exceptAll(direct).count() == 0 and direct.exceptAll(archived).count() == 0
+    merged = reports.merge_edges_job(spark, d)
+    assert merged.count() == merged.distinct().count()
+    assert graph.is_measurement_of_edges_job(spark, d).exceptAll(merged).count() == 0
+
+
+def landed_topics(spark, d):
+    from aerograph.sources import tables as landed
+    return landed.station_messages(spark, d), landed.city_messages(spark, d)
