@@ -62,6 +62,8 @@ AQ, MEASUREMENT, CITY = "AQCityInfo", "Measurement", "City"
 NEW_CITY_LOOKUP_LIMIT = 1000
 IS_MEASUREMENT_OF, REPRESENTS = "IS_MEASUREMENT_OF", "REPRESENTS"
 REPRESENTS_RETAINED = "REPRESENTS_RETAINED"
+# Per-batch marker that a whole-graph batch already wrote its REPRESENTS version.
+REPRESENTS_LOG = "REPRESENTS_batches"
 STATION_REJECTS, ARCHIVE = "station_rejects", "archive"
 
 

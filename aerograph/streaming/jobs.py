@@ -187,7 +187,11 @@ def vertex_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_sink(store: GraphStore, g: graph_plan.Graph, batch_id: int) -> None:
-    """Write a whole graph as one batch of the store (skipped if already there)."""
+    """Write a whole graph as one batch of the store (skipped if already there).
+
+    Edges are derived from the node rows as stored, so the source topics are
+    not parsed again for them.
+    """
     order_cols = {"arrival_ts": F.lit(None).cast("timestamp"), "seq": F.lit(None).cast("long"),
                   "pos": F.lit(None).cast("int")}
 
@@ -197,8 +201,11 @@ def graph_sink(store: GraphStore, g: graph_plan.Graph, batch_id: int) -> None:
     store.write_batch(ingest.AQ, batch_id, with_order(g.aq_nodes, ingest.AQ_ROW))
     store.write_batch(ingest.MEASUREMENT, batch_id, with_order(g.measurement_nodes, ingest.MEASUREMENT_ROW))
     store.write_batch(ingest.CITY, batch_id, with_order(g.city_nodes, ingest.CITY_ROW))
-    store.write_batch(ingest.IS_MEASUREMENT_OF, batch_id, g.is_measurement_of)
-    store.write_snapshot(ingest.REPRESENTS, g.represents)
+    stored = graph_plan.Graph(ingest.aq_nodes(store), ingest.measurement_nodes(store), ingest.city_nodes(store))
+    store.write_batch(ingest.IS_MEASUREMENT_OF, batch_id, stored.is_measurement_of)
+    if batch_id not in store.committed_batches(ingest.REPRESENTS_LOG):
+        store.write_snapshot(ingest.REPRESENTS, stored.represents)
+        store.write_batch(ingest.REPRESENTS_LOG, batch_id, stored.represents)
 
 
 def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,20 +220,35 @@ def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "REPRESENTS": ingest.represents(store)})
 
 
+def graph_batch_rebuild(station_msgs: DataFrame, city_msgs: DataFrame, root: str) -> graph_plan.Graph:
+    """Rebuild the whole graph in one batch run and return it as stored.
+
+    Node tables are written first (each a new complete version); the two
+    edge tables are then derived from the stored nodes, so the topics are
+    not parsed again for the edges.  Station and city rejects are written
+    beside them.
+    """
+    spark = station_msgs.sparkSession
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        write_version(df, f"{root}/{name}")
+        return read_latest(spark, f"{root}/{name}")
+
+    nodes = graph_plan.Graph(store("AQCityInfo", graph_plan.aq_city_nodes(station_msgs)),
+                             store("Measurement", graph_plan.measurement_nodes(station_msgs)),
+                             store("City", graph_plan.city_nodes(city_msgs)))
+    stored = graph_plan.Graph(nodes.aq_nodes, nodes.measurement_nodes, nodes.city_nodes,
+                              store("IS_MEASUREMENT_OF", nodes.is_measurement_of),
+                              store("REPRESENTS", nodes.represents))
+    write_version(stations.station_message_rejects(station_msgs), f"{root}/station_rejects")
+    write_version(city_rejects(city_ops.parse_city_messages(city_msgs)), f"{root}/city_rejects")
+    return stored
+
+
 def graph_batch_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole graph rebuilt from both topics in one batch; flagship read back."""
-    root = work_dir(spark, "graph-rebuild")
-    station_msgs = tables.station_messages(spark, tables_dir)
-    city_msgs = tables.city_messages(spark, tables_dir)
-    g = graph_plan.build_graph(station_msgs, city_msgs)
-    for name, df in (("AQCityInfo", g.aq_nodes), ("Measurement", g.measurement_nodes), ("City", g.city_nodes),
-                     ("IS_MEASUREMENT_OF", g.is_measurement_of), ("REPRESENTS", g.represents),
-                     ("station_rejects", stations.station_message_rejects(station_msgs)),
-                     ("city_rejects", city_rejects(city_ops.parse_city_messages(city_msgs)))):
-        write_version(df, f"{root}/{name}")
-    stored = graph_plan.Graph(read_latest(spark, f"{root}/AQCityInfo"), read_latest(spark, f"{root}/Measurement"),
-                              read_latest(spark, f"{root}/City"), read_latest(spark, f"{root}/IS_MEASUREMENT_OF"),
-                              read_latest(spark, f"{root}/REPRESENTS"))
+    stored = graph_batch_rebuild(tables.station_messages(spark, tables_dir), tables.city_messages(spark, tables_dir),
+                                 work_dir(spark, "graph-rebuild"))
     return graph_plan.city_measurements_from(stored)
 
 
