@@ -23,6 +23,8 @@ from aerograph.functions.latest import latest_per_key
 
 @dataclass(frozen=True)
 class NodeSpec:
+    """A node label: its key columns, property columns, ordering and output columns."""
+
     label: str
     keys: tuple[str, ...]
     values: tuple[str, ...]

@@ -40,11 +40,13 @@ class Graph:
 
     @cached_property
     def is_measurement_of(self) -> DataFrame:
+        """Measurement -> station-info edges."""
         return edges.is_measurement_of_edges(self.measurement_nodes,
                                              broadcast_if_small(self.aq_nodes.select("city")))
 
     @cached_property
     def represents(self) -> DataFrame:
+        """Station-info -> city edges."""
         return edges.represents_edges(self.aq_nodes, self.city_nodes)
 
 
@@ -95,6 +97,7 @@ def city_measurements_from(graph: Graph) -> DataFrame:
 
 
 def city_measurements_of(station_msgs: DataFrame, city_msgs: DataFrame) -> DataFrame:
+    """Flagship path straight from the two topics."""
     return city_measurements_from(build_graph(station_msgs, city_msgs))
 
 
@@ -105,11 +108,13 @@ class QualifiedGraph(Graph):
 
     @cached_property
     def is_measurement_of(self) -> DataFrame:
+        """Qualified measurement -> station-info edges."""
         return edges.qualified_is_measurement_of_edges(
             self.measurement_nodes, broadcast_if_small(self.aq_nodes.select("country", "city")))
 
     @cached_property
     def represents(self) -> DataFrame:
+        """Qualified station-info -> city edges."""
         return edges.qualified_represents_edges(self.aq_nodes, self.city_nodes)
 
 

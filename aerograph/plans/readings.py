@@ -141,6 +141,7 @@ def daily_guideline_exceedances(daily: DataFrame, guidelines: dict[str, float] |
 
 
 def with_reading_day(nodes: DataFrame) -> DataFrame:
+    """Measurement nodes with the UTC day their reading time names (NULL if unparsable)."""
     return nodes.select(utc_day(reading_instant("lastUpdated")).alias("reading_day"),
                         "city", "lastUpdated", "parameter", "value", "unit")
 

@@ -34,6 +34,8 @@ MANIFEST = "_folded"
 
 
 class GraphStore:
+    """Node and edge tables of one graph under a root folder (see module docstring)."""
+
     def __init__(self, spark: SparkSession, root: str, writer: str = "main"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -100,6 +102,7 @@ class GraphStore:
         return target
 
     def latest_snapshot(self, element: str) -> str | None:
+        """Folder of the newest complete snapshot version, if any."""
         markers = [m for m in self._glob(f"{self.root}/{element}/snapshot/{VERSION_PREFIX}*/_SUCCESS")
                    if MANIFEST not in m]
         return markers[-1].rsplit("/", 1)[0] if markers else None
@@ -111,6 +114,7 @@ class GraphStore:
         return {r.value for r in self.spark.read.text(f"{snapshot}.{MANIFEST}").collect()}
 
     def read_snapshot(self, element: str, schema: StructType) -> DataFrame:
+        """The newest complete snapshot (empty when there is none)."""
         snap = self.latest_snapshot(element)
         return self._read([snap] if snap else [], schema)
 

@@ -17,6 +17,7 @@ VERSION_PREFIX = "version="
 
 
 def new_version_path(path: str) -> str:
+    """A fresh, time-ordered version folder under ``path``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
@@ -56,6 +57,7 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
 
 
 def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options: str) -> DataFrame:
+    """Read the newest complete version of the table at ``path``."""
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)

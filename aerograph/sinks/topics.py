@@ -50,6 +50,7 @@ def publish_folder(messages: DataFrame, folder: str) -> None:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A topic's folder stand-in read whole, as a table."""
     return spark.read.parquet(folder)
 
 

@@ -16,10 +16,12 @@ GEOCODER_REPLIES = "geocoder_replies"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a landed table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table, read whole (Parquet)."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

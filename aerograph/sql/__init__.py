@@ -114,6 +114,7 @@ usable AS (
 
 
 def with_ctes(ctes: str, body: str) -> str:
+    """Prefix a query with the given CTE fragments."""
     return f"WITH {ctes.strip()}\n{body.strip()}"
 
 

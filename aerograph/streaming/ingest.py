@@ -70,22 +70,27 @@ STATION_REJECTS, ARCHIVE = "station_rejects", "archive"
 # ---------------------------------------------------------------- reads of the store
 
 def aq_nodes(store: GraphStore) -> DataFrame:
+    """Current station-info nodes of the store."""
     return store.current_nodes(vertices.AQ_CITY, AQ_ROW)
 
 
 def measurement_nodes(store: GraphStore) -> DataFrame:
+    """Current measurement nodes of the store."""
     return store.current_nodes(vertices.MEASUREMENT, MEASUREMENT_ROW)
 
 
 def city_nodes(store: GraphStore) -> DataFrame:
+    """Current city nodes of the store."""
     return store.current_nodes(vertices.CITY, CITY_ROW)
 
 
 def is_measurement_of(store: GraphStore) -> DataFrame:
+    """Stored IS_MEASUREMENT_OF edges (created once, kept)."""
     return store.edge_rows(IS_MEASUREMENT_OF, IS_MEASUREMENT_OF_ROW.fieldNames(), IS_MEASUREMENT_OF_ROW)
 
 
 def represents(store: GraphStore) -> DataFrame:
+    """Current REPRESENTS edges (the newest version)."""
     return store.read_snapshot(REPRESENTS, REPRESENTS_ROW)
 
 
@@ -95,6 +100,7 @@ def retained_represents(store: GraphStore) -> DataFrame:
 
 
 def station_rejects(store: GraphStore) -> DataFrame:
+    """Stored station message rejects."""
     return store.read_batches(STATION_REJECTS, REJECT_ROW)
 
 
@@ -211,6 +217,7 @@ def compact_place_labels(store: GraphStore, batch_id: int, every: int = COMPACT_
 
 
 def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool = True):
+    """``foreachBatch`` writer of the station job."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_station_batch(store, batch, batch_id, archive)
         if relink:
@@ -220,6 +227,7 @@ def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool
 
 
 def city_batch_writer(store: GraphStore, retain: bool = False):
+    """``foreachBatch`` writer of the city job."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_city_batch(store, batch, batch_id)
         relink_represents(store, batch_id, retain)

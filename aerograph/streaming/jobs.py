@@ -72,6 +72,7 @@ def topic_json_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- archive
 
 def station_archive(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> str:
+    """Drain the station topic into the JSON-lines archive; return the archive folder."""
     root = work_dir(spark, "station-archive")
     stream = _stream(spark, tables_dir, tables.STATION_MESSAGES)
     q = files.archive_stream(stations.station_info(stream), f"{root}/archive", f"{root}/checkpoint",
@@ -124,6 +125,7 @@ def json_folder_to_topic_stream(spark: SparkSession, folder: str, topic: str, ch
 
 def station_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_files: int | None = None) -> GraphStore:
+    """Drain the station topic through the station job; return the graph store."""
     root = root or work_dir(spark, "station-ingest")
     store = GraphStore(spark, f"{root}/graph")
     qs = ingest.start_station_ingest(_stream(spark, tables_dir, tables.STATION_MESSAGES, max_files), store,
@@ -148,6 +150,7 @@ def city_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fanout(spark: SparkSession, tables_dir: str, retain: bool = False) -> GraphStore:
+    """Drain both topics through the fan-out job; return the graph store."""
     root = work_dir(spark, "fanout")
     store = GraphStore(spark, f"{root}/graph")
     q = ingest.start_fanout(_stream(spark, tables_dir, tables.STATION_MESSAGES),
