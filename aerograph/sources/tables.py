@@ -32,8 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     row groups (splits).  Large inputs already have more splits than cores
     and pass through untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def station_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
