@@ -15,6 +15,8 @@ _BYTE_HASH = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np
 _BYTE_HASH[65:91] = _BYTE_HASH[97:123]  # A-Z count as a-z
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Breaks between words of letters: every ASCII byte that is no letter.
+NO_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -57,12 +59,15 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word (a run without ASCII white space, A-Z as a-z) and its row, in text order."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks_at: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word and its row, in text order; A-Z count as a-z.
+
+    Words are what lies between the bytes of ``breaks_at``, by default ASCII white space.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~breaks_at[data], [False]])
     breaks = np.zeros(n + 1, bool)
     breaks[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
