@@ -16,12 +16,12 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 600_000  # encoded pieces that a worker remembers; it starts anew when they are full
+CACHED_PIECES = 250_000  # encoded pieces that a worker remembers; it starts anew when they are full
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast[bytes]:
@@ -126,6 +126,13 @@ def piece_ids(content: bytes) -> PieceIds:
     return PieceIds(load_ranks(content))
 
 
+def small(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of Arrow batches, a few hundred at a time, so that long texts don't pile up in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield batch.slice(start, 256).to_pylist()
+
+
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``ids_col``: the text's token ids as packed little-endian unsigned 32-bit integers.
 
@@ -135,11 +142,11 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
     """
     ranks = shared_ranks(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, split = piece_ids(ranks.value), split_pattern().findall
-        for batch in texts:
-            yield batch.map(lambda text: b"".join(map(known.__getitem__, split(text))) if text else b"")
+        for part in small(texts):
+            yield pa.array([b"".join(map(known.__getitem__, split(text))) if text else b"" for text in part], pa.binary())
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -151,11 +158,12 @@ def decode(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col:
     """
     ranks = shared_ranks(tokens.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def texts(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def texts(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: piece for piece, rank in load_ranks(ranks.value).items()}
-        for batch in packed:
-            yield batch.map(lambda ids: b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())))
+        for part in small(packed):
+            yield pa.array([b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part],
+                           pa.binary())
 
     return tokens.withColumn(bytes_col, texts(F.col(ids_col)))
 
