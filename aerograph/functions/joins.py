@@ -1,28 +1,19 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from aerograph.session import work_dir
 
-from aerograph.session import checkpoint_root
 
-# Per-place tables (one row per city name or station) stay far below this
-# bound; above it the join is left to sort-merge with adaptive skew splitting.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+def stored_side(df: DataFrame) -> DataFrame:
+    """Write one side of a join to the shared folder and read it back.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` once and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    The side is written with a reliable checkpoint (in the shared checkpoint
-    folder), so its lineage - usually a scan and aggregation of a topic - is
-    computed once, survives a lost executor, and is counted while it is
-    written (an observed metric, no extra pass).
+    Its lineage - usually a scan and aggregation of a topic - then runs once and
+    survives a lost executor, and Spark knows the side's size in bytes when it
+    plans the join: it broadcasts the side only below its own threshold.
     """
-    checkpoint_root(df.sparkSession)
-    rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    stored = df.observe(rows, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    return F.broadcast(stored) if rows.get["n"] <= max_rows else stored
+    path = work_dir(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

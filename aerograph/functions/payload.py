@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def payload_text(value: Column | str) -> Column:
@@ -16,11 +16,16 @@ def payload_text(value: Column | str) -> Column:
 def parse_payload(value: Column | str, schema: StructType) -> Column:
     """Parse a UTF-8 JSON payload against a fixed schema.
 
-    Malformed, truncated or non-object input yields a struct of NULL fields
-    (an empty or NULL payload yields NULL); a member of the wrong JSON type is
-    NULL while its siblings are kept.
+    Malformed, truncated or non-object input yields NULL or a struct of NULL
+    fields; a member of the wrong JSON type is NULL while its siblings are kept.
+    The parser marks both kinds of trouble alike and keeps what it read before
+    a text breaks off, so marked payloads are tested for being JSON at all.
     """
-    return F.from_json(payload_text(value), schema, {"mode": "PERMISSIVE"})
+    text, mark = payload_text(value), "_broken"
+    parsed = F.from_json(text, StructType([*schema.fields, StructField(mark, StringType())]),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": mark})
+    whole = F.transform(F.array(parsed), lambda m: F.when(m[mark].isNull() | F.try_parse_json(text).isNotNull(), m.dropFields(mark)))
+    return whole[0]
 
 
 def parse_once(df, value: str, schema: StructType, keep: list[str], alias: str = "m"):

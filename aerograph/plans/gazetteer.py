@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.operators import gazetteer
+from aerograph.session import work_dir
 from aerograph.sources import tables
 
 
@@ -16,8 +17,10 @@ def gazetteer_csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_gazetteer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each data line typed as a city; bad lines left to the rejects table."""
-    return gazetteer.typed_gazetteer(tables.gazetteer_lines(spark, tables_dir))
+    """Each data line typed as a city; bad lines are written to a rejects table."""
+    lines = tables.gazetteer_lines(spark, tables_dir)
+    gazetteer.gazetteer_rejects(lines).write.parquet(work_dir(spark, "gazetteer-rejects"))
+    return gazetteer.typed_gazetteer(lines)
 
 
 def gazetteer_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,9 +30,9 @@ def gazetteer_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_message_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each typed city serialised as the producer's message."""
-    return gazetteer.city_message_json(typed_gazetteer_job(spark, tables_dir))
+    return gazetteer.city_message_json(gazetteer.typed_gazetteer(tables.gazetteer_lines(spark, tables_dir)))
 
 
 def city_name_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City names shared by several countries (where name-only keys merge cities)."""
-    return gazetteer.city_name_collisions(typed_gazetteer_job(spark, tables_dir))
+    return gazetteer.city_name_collisions(gazetteer.typed_gazetteer(tables.gazetteer_lines(spark, tables_dir)))

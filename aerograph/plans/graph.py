@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.functions.joins import broadcast_if_small
+from aerograph.functions.joins import stored_side
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sources import tables
 from aerograph.sql import GRAPH, QUALIFIED_GRAPH, with_ctes
@@ -24,7 +24,7 @@ class Graph:
 
     Station-info and city nodes hold one row per place name.  Where one of
     them meets the (large) measurement nodes it is materialised and
-    broadcast once its row count proves it small, so the measurements are
+    broadcast if its stored size is small, so the measurements are
     joined where they were aggregated, without a second shuffle by city.
     """
 
@@ -42,7 +42,7 @@ class Graph:
     def is_measurement_of(self) -> DataFrame:
         """Measurement -> station-info edges."""
         return edges.is_measurement_of_edges(self.measurement_nodes,
-                                             broadcast_if_small(self.aq_nodes.select("city")))
+                                             stored_side(self.aq_nodes.select("city")))
 
     @cached_property
     def represents(self) -> DataFrame:
@@ -91,7 +91,7 @@ def city_measurements_from(graph: Graph) -> DataFrame:
     city node per name), so the path is one equi-join of the measurement
     nodes with the small table of linked cities.
     """
-    linked = broadcast_if_small(linked_cities(graph.represents, graph.city_nodes))
+    linked = stored_side(linked_cities(graph.represents, graph.city_nodes))
     return (graph.measurement_nodes.join(linked, "city", "inner")
             .select("city", "country", "population", "parameter", "lastUpdated", "value", "unit"))
 
@@ -110,7 +110,7 @@ class QualifiedGraph(Graph):
     def is_measurement_of(self) -> DataFrame:
         """Qualified measurement -> station-info edges."""
         return edges.qualified_is_measurement_of_edges(
-            self.measurement_nodes, broadcast_if_small(self.aq_nodes.select("country", "city")))
+            self.measurement_nodes, stored_side(self.aq_nodes.select("country", "city")))
 
     @cached_property
     def represents(self) -> DataFrame:
@@ -128,7 +128,7 @@ def build_qualified_graph(station_msgs: DataFrame, city_msgs: DataFrame) -> Qual
 
 def qualified_city_measurements_from(graph: QualifiedGraph) -> DataFrame:
     """Each station reading with the right city's country and population."""
-    linked = broadcast_if_small(
+    linked = stored_side(
         graph.represents.join(graph.city_nodes.select(F.col("iso2").alias("country"), "city",
                                                       F.col("country").alias("country_name"), "population"),
                               ["country", "city"]))
@@ -161,7 +161,7 @@ def city_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def is_measurement_of_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement -> station-info edges on equal city."""
     msgs = tables.station_messages(spark, tables_dir)
-    return edges.is_measurement_of_edges(measurement_nodes(msgs), broadcast_if_small(aq_city_nodes(msgs)))
+    return edges.is_measurement_of_edges(measurement_nodes(msgs), stored_side(aq_city_nodes(msgs)))
 
 
 def represents_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def daily_city_averages(path_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_value")))
 
 
-def approx_distinct_stations(places: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_stations(places: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Estimated distinct stations (location texts) per reported city (HyperLogLog++)."""
     return (places.where(F.col("city").isNotNull() & F.col("location").isNotNull())
             .groupBy("city").agg(F.approx_count_distinct("location", relative_sd).alias("n_stations")))

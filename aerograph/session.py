@@ -62,7 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(for example on HDFS or object storage) before running jobs")
         root = tempfile.mkdtemp(prefix="aerograph-")
-        spark.conf.set("spark.checkpoint.dir", root)
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         spark.sparkContext.setCheckpointDir(root)

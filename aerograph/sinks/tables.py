@@ -18,8 +18,9 @@ VERSION_PREFIX = "version="
 
 def new_version_path(path: str) -> str:
     """A fresh, time-ordered version folder under ``path``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, nanos = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def _fs(spark: SparkSession, path: str):

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerograph.functions.joins import broadcast_if_small
+from aerograph.functions.joins import stored_side
 from aerograph.operators import cities, edges, stations, vertices
 from aerograph.sinks import files
 from aerograph.sinks.graph import GraphStore, keyed_rows
-from aerograph.sources.tables import spread
 
 AQ_ROW = T.StructType([
     T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
@@ -106,7 +105,7 @@ def station_rejects(store: GraphStore) -> DataFrame:
 
 def city_measurements(store: GraphStore) -> DataFrame:
     """Flagship path over the stored graph."""
-    linked = broadcast_if_small(
+    linked = stored_side(
         represents(store).select(F.col("src_city").alias("city"), "dst_city")
         .join(city_nodes(store).select(F.col("city").alias("dst_city"), "country", "population"), "dst_city"))
     return (measurement_nodes(store).join(linked, "city")
@@ -120,7 +119,7 @@ def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, arch
 
     The batch is parsed once and kept while its outputs are written.
     """
-    parsed = stations.parse_for_graph(spread(batch)).persist()
+    parsed = stations.parse_for_graph(batch).persist()
     try:
         info = stations.info_of_parsed(parsed)
         if archive:
@@ -179,7 +178,7 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
 
 def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None:
     """City nodes of one city micro-batch."""
-    rows = keyed_rows(vertices.with_keys(cities.city_info(cities.parse_city_messages(spread(batch))),
+    rows = keyed_rows(vertices.with_keys(cities.city_info(cities.parse_city_messages(batch)),
                                          vertices.CITY.keys), vertices.CITY)
     store.write_batch(CITY, batch_id, rows.select(*CITY_ROW.fieldNames()))
 
@@ -292,8 +291,9 @@ def start_fanout(station_stream: DataFrame, city_stream: DataFrame, store: Graph
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the others and raise."""
     try:
-        for q in queries:
-            q.awaitTermination()
+        # A query that runs for ever must not hide the failure of another one.
+        while any(q.isActive for q in queries) and all(q.exception() is None for q in queries):
+            next(q for q in queries if q.isActive).awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:

@@ -282,7 +282,14 @@ def console_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-info rows printed to the console untruncated, also returned."""
     stream = stations.station_info(_stream(spark, tables_dir, tables.STATION_MESSAGES)).select("country", "location", "city")
     root = work_dir(spark, "console")
-    q = (stream.writeStream.format("console").option("truncate", "false")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        """Print every row as one JSON line, fetching one partition at a time."""
+        print(f"Batch {batch_id}")
+        for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")).toLocalIterator():
+            print(row.line)
+
+    q = (stream.writeStream.foreachBatch(show)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(**DRAIN).start())
     ingest.await_all([q])
     return stations.station_info(tables.station_messages(spark, tables_dir)).select("country", "location", "city")
@@ -462,9 +469,10 @@ def snapshot_publish(responses: DataFrame, topic: str) -> DataFrame:
 
 
 def snapshot_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole poller job over landed responses; the station topic read back."""
+    """Whole poller job over landed responses, failed fetches stored; the station topic read back."""
     topic = work_dir(spark, "station-topic")
-    snapshot_publish(tables.api_responses(spark, tables_dir), topic)
+    failures = snapshot_publish(tables.api_responses(spark, tables_dir), topic)
+    failures.write.parquet(work_dir(spark, "poll-failures"))
     back = topics.read_folder(spark, topic)
     return back.select(topics.header("fetch_id").cast("long").alias("fetch_id"),
                        topics.header("pos").cast("int").alias("pos"),

@@ -33,7 +33,7 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerograph-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerograph-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

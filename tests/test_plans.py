@@ -29,8 +29,9 @@ def test_latest_wins_is_combined_before_the_shuffle(big_estimates, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_flagship_shuffles_the_measurements_once(big_estimates, sf001):
-    plan = plan_of(graph.city_measurements_job(big_estimates, sf001))
+def test_flagship_shuffles_the_measurements_once(spark, sf001):
+    # The per-city side is stored first, so Spark's own threshold sees its size in bytes.
+    plan = plan_of(graph.city_measurements_job(spark, sf001))
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 

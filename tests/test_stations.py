@@ -43,3 +43,13 @@ def test_rejects_reasons(spark):
     msgs = topic_rows(spark, PAYLOADS)
     reasons = {r.seq: r.reason for r in stations.station_message_rejects(msgs).collect()}
     assert reasons == {6: "no_city", 7: "malformed", 8: "malformed", 9: "empty", 10: "empty"}
+
+
+def test_truncated_payloads_give_only_nulls(spark):
+    # Made-up messages: whole, cut inside a member that is not read, cut at the end, wrong member type.
+    whole = '{"city": "A", "country": "BB", "location": "x", "measurements": [{"parameter": "o3", "sourceName": "n"}]}'
+    texts = [whole, whole[:whole.index('"n"') + 2], whole[:-1], whole.replace('"BB"', '{"a": 1}'), "", None]
+    rows = [(i, None, None if t is None else bytearray(t, "utf-8")) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, value binary")
+    got = {r.seq: (r.city, r.location, r.measurements is not None) for r in stations.parse_station_messages(messages).collect()}
+    assert got == {0: ("A", "x", True), 3: ("A", "x", True), **{i: (None, None, False) for i in (1, 2, 4, 5)}}
