@@ -23,6 +23,7 @@ GRAM = 4
 SMOOTHING = 0.5  # pseudo-count of each n-gram bucket
 PENALTY = 10.0  # log-likelihood, in units of log(n) / 2, that each further language must add
 ROUNDS = 12
+SETTLED = 1e-4  # no share moves by more
 
 _plain = np.where(NO_LETTER, 32, np.arange(256)).astype(np.uint32)
 _plain[65:91] += 32
@@ -31,7 +32,7 @@ _plain[65:91] += 32
 @dataclass(frozen=True)
 class LanguageModel:
     names: list[str]
-    log_share: np.ndarray  # (BUCKETS, languages): log-probability of each n-gram
+    log_share: np.ndarray  # (languages, BUCKETS): log-probability of each n-gram
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -47,24 +48,40 @@ def has_letter(data: np.ndarray) -> bool:
     return bool((~NO_LETTER[data] & (data < 128)).any()) or any(c.isalpha() for c in data.tobytes().decode())
 
 
-def shares(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
-    """Shares of the columns of ``likelihood(n-gram, language)`` in a mixture, and its log-likelihood."""
-    share = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
-    for _ in range(ROUNDS if len(share) > 1 else 0):
-        share = share * (likelihood.T @ (1 / (likelihood @ share))) / len(likelihood)
-    return share, float(np.log(likelihood @ share).sum())
+def counted_grams(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's n-grams and how often each occurs."""
+    if len(code) < BUCKETS // 8:
+        return np.unique(code, return_counts=True)
+    n = np.bincount(code, minlength=BUCKETS)
+    seen = np.flatnonzero(n)
+    return seen, n[seen]
 
 
-def mixture(log_share: np.ndarray) -> list[tuple[int, float]]:
-    """The languages of a text and their shares, largest first, from its n-grams' log-probabilities."""
-    single = log_share.sum(axis=0)
-    likelihood = np.exp(log_share - log_share.max(axis=1, keepdims=True))
-    order = np.argsort(-shares(likelihood)[0], kind="stable")
-    top = log_share.max(axis=1).sum()
-    chosen, best = [(int(np.argmax(single)), 1.0)], float(single.max() - top)
+def shares(likelihood: np.ndarray, n: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
+    """Shares of the rows of ``likelihood(language, n-gram)`` in a mixture of ``n`` of each n-gram, and its log-likelihood."""
+    share, total = start / start.sum(), n.sum()
+    for _ in range(ROUNDS):
+        last, share = share, share * (likelihood @ (n / (share @ likelihood))) / total
+        if np.abs(share - last).max() < SETTLED:
+            break
+    return share, float(n @ np.log(share @ likelihood))
+
+
+def mixture(log_share: np.ndarray, n: np.ndarray) -> list[tuple[int, float]]:
+    """The languages of a text and their shares, largest first.
+
+    ``log_share(language, n-gram)`` holds the log-probabilities of the text's
+    distinct n-grams and ``n`` how often each occurs.
+    """
+    n = n.astype(float)
+    log_share = log_share - log_share.max(axis=0)
+    single, likelihood = log_share @ n, np.exp(log_share)
+    rough, _ = shares(likelihood, n, np.ones(len(likelihood)))
+    order = np.argsort(-rough, kind="stable")
+    chosen, best = [(int(np.argmax(single)), 1.0)], float(single.max())
     for k in range(2, len(order) + 1):
-        share, fit = shares(likelihood[:, order[:k]])
-        fit -= PENALTY * (k - 1) * np.log(len(likelihood)) / 2
+        share, fit = shares(likelihood[order[:k]], n, np.maximum(rough[order[:k]], SETTLED))
+        fit -= PENALTY * (k - 1) * np.log(n.sum()) / 2
         if fit <= best:
             break
         chosen, best = [(int(order[j]), float(share[j])) for j in np.argsort(-share, kind="stable")], fit
@@ -93,10 +110,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
               .mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
               .toPandas())
     names = sorted(counts["lang"].unique())
-    n = np.full((BUCKETS, max(len(names), 1)), SMOOTHING)
+    n = np.full((max(len(names), 1), BUCKETS), SMOOTHING)
     for j, (_, own) in enumerate(counts.groupby("lang")):
-        n[own["bucket"].to_numpy(), j] += own["n"].to_numpy()
-    return LanguageModel(names, np.log(n / n.sum(axis=0)).astype(np.float32))
+        n[j, own["bucket"].to_numpy()] += own["n"].to_numpy()
+    return LanguageModel(names, np.log(n / n.sum(axis=1, keepdims=True)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +135,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                     found.append([])
                     continue
                 own = code[a:b - GRAM + 1] if b - a >= GRAM else grams(np.append(data[a:b], [32] * GRAM).astype(np.uint8))
-                found.append([{"lang": names[j], "share": share} for j, share in mixture(log_share[own])])
+                seen, n = counted_grams(own)
+                found.append([{"lang": names[j], "share": share} for j, share in mixture(log_share.take(seen, axis=1), n)])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([x[0]["lang"] if x else "und" for x in found], pa.string()),
                  pa.array([min(x[0]["share"], 1.0) if x else 0.0 for x in found], pa.float64()),
