@@ -209,13 +209,12 @@ def lastupdated_spelling_variants_job(spark: SparkSession, tables_dir: str) -> D
 def write_measurement_archive(nodes: DataFrame, path: str) -> str:
     """Measurement nodes as a table partitioned by UTC reading day.
 
-    Unparsable times go to the NULL-day partition.  Rows are range-partitioned
-    on (day, pollutant, city) before writing: each task holds a contiguous key
-    range, so it writes files for one or a few days, and a day too large for
-    one task is split across several instead of landing in one.
+    Unparsable times go to the NULL-day partition.  Rows are dealt by day,
+    pollutant and city before writing: a day is split across tasks, and the
+    nodes are computed once, without a sampling pass.
     """
     by_day = with_reading_day(nodes)
-    clustered = (by_day.repartitionByRange("reading_day", "parameter", "city")
+    clustered = (by_day.repartition("reading_day", "parameter", "city")
                  .sortWithinPartitions("reading_day", "parameter", "city"))
     return write_version(clustered, path, partition_by=["reading_day"])
 

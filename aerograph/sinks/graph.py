@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from aerograph.functions.latest import latest_per_key
 from aerograph.operators.vertices import NodeSpec
-from aerograph.sinks.tables import VERSION_PREFIX, new_version_path
+from aerograph.sinks.tables import VERSION_PREFIX, folder_exists, new_version_path
 
 _FOLDER = re.compile(r"/writer=([^/]+)/batch=(\d+)/attempt=")
 MANIFEST = "_folded"
@@ -91,13 +91,13 @@ class GraphStore:
         return self._read(paths, schema, fmt)
 
     # -- whole-table versions
-    def write_snapshot(self, element: str, rows: DataFrame, folded: Sequence[str] = ()) -> str:
-        """Write a new complete version of ``element``; ``folded`` lists the batch
-        folders it already contains (recorded next to it)."""
+    def write_snapshot(self, element: str, rows: DataFrame, folded: dict[str, int] | None = None) -> str:
+        """Write a new complete version of ``element``; ``folded`` names the last
+        batch of each writer that it contains (recorded next to it)."""
         target = new_version_path(f"{self.root}/{element}/snapshot")
         if folded:
-            self.spark.createDataFrame([(f,) for f in folded], "folder string") \
-                .coalesce(1).write.mode("errorifexists").text(f"{target}.{MANIFEST}")
+            self.spark.createDataFrame(list(folded.items()), "writer string, batch long") \
+                .coalesce(1).write.mode("errorifexists").json(f"{target}.{MANIFEST}")
         rows.write.mode("errorifexists").parquet(target)
         return target
 
@@ -107,11 +107,17 @@ class GraphStore:
                    if MANIFEST not in m]
         return markers[-1].rsplit("/", 1)[0] if markers else None
 
-    def _folded(self, snapshot: str) -> set[str]:
-        fs, p = self._fs(f"{snapshot}.{MANIFEST}")
-        if not fs.exists(p):
-            return set()
-        return {r.value for r in self.spark.read.text(f"{snapshot}.{MANIFEST}").collect()}
+    def _folded(self, snapshot: str | None) -> dict[str, int]:
+        """Last batch of each writer that a snapshot contains: one row per writer."""
+        if snapshot is None or not folder_exists(self.spark, f"{snapshot}.{MANIFEST}"):
+            return {}
+        rows = self.spark.read.schema("writer string, batch long").json(f"{snapshot}.{MANIFEST}").collect()
+        return {r.writer: r.batch for r in rows}
+
+    def unfolded(self, element: str, snapshot: str | None) -> dict[tuple[str, int], str]:
+        """Committed batches that came after ``snapshot``.  A writer commits its batches in order."""
+        folded = self._folded(snapshot)
+        return {key: f for key, f in self.committed(element).items() if key[1] > folded.get(key[0], -1)}
 
     def read_snapshot(self, element: str, schema: StructType) -> DataFrame:
         """The newest complete snapshot (empty when there is none)."""
@@ -123,10 +129,8 @@ class GraphStore:
         """Stored rows of a label that can still win: snapshot + unfolded batches
         (except the batch folders in ``exclude``)."""
         snap = self.latest_snapshot(spec.label)
-        if snap is None:
-            return self.read_batches(spec.label, schema, exclude=exclude)
-        base = self.spark.read.schema(schema).parquet(snap)
-        return base.unionByName(self.read_batches(spec.label, schema, exclude=self._folded(snap) | (exclude or set())))
+        new = [f for _, f in sorted(self.unfolded(spec.label, snap).items()) if f not in (exclude or set())]
+        return self._read(([snap] if snap else []) + new, schema)
 
     def current_nodes(self, spec: NodeSpec, schema: StructType, with_order: bool = False) -> DataFrame:
         """Current node table: the latest stored row per key."""
@@ -136,18 +140,20 @@ class GraphStore:
         return latest.select(*cols)
 
     def compact(self, spec: NodeSpec, schema: StructType) -> str:
-        """Fold every committed batch of a label into a new snapshot version.
+        """Fold the batches committed since the last snapshot of a label into a new one.
 
         Readers switch to the new version only once it is complete; batches
         committed meanwhile are not in its manifest and are still read.
         """
-        folders = sorted(self.committed(spec.label).values())
         snap = self.latest_snapshot(spec.label)
-        base = self.spark.read.schema(schema).parquet(snap) if snap else self.spark.createDataFrame([], schema)
-        rows = base.unionByName(self._read(folders, schema))
+        new = self.unfolded(spec.label, snap)
+        folded = self._folded(snap)
+        for writer, batch in new:
+            folded[writer] = max(batch, folded.get(writer, -1))
+        rows = self._read(([snap] if snap else []) + sorted(new.values()), schema)
         current = latest_per_key(rows, spec.keys, [c for c in schema.fieldNames() if c not in spec.keys],
                                  spec.order)
-        return self.write_snapshot(spec.label, current.select(*schema.fieldNames()), folders)
+        return self.write_snapshot(spec.label, current.select(*schema.fieldNames()), folded)
 
     def edge_rows(self, element: str, endpoints: Sequence[str], schema: StructType) -> DataFrame:
         """Appended edges (each created once, kept forever), distinct."""
@@ -179,3 +185,19 @@ def export_nodes(nodes: DataFrame, label: str, keys: Sequence[str], options: dic
     """
     (nodes.write.format(data_source).mode("overwrite")
      .options(**options).option("labels", label).option("node.keys", ",".join(keys)).save())
+
+
+def export_relationships(edges: DataFrame, kind: str, source: tuple[str, dict[str, str]], target: tuple[str, dict[str, str]],
+                         options: dict[str, str], data_source: str = "org.neo4j.spark.DataSource") -> None:
+    """Export an edge table as relationships of type ``kind`` between exported nodes.
+
+    ``source`` and ``target`` are a node label and its key, as edge column ->
+    node property.  Nodes are only matched, and a relationship that exists is
+    kept as it is, so a repeated export adds nothing.
+    """
+    ends = {}
+    for end, (label, keys) in (("source", source), ("target", target)):
+        ends |= {f"relationship.{end}.labels": f":{label}", f"relationship.{end}.save.mode": "Match",
+                 f"relationship.{end}.node.keys": ",".join(f"{column}:{name}" for column, name in keys.items())}
+    (edges.write.format(data_source).mode("overwrite").options(**options).options(**ends)
+     .option("relationship", kind).option("relationship.save.strategy", "keys").save())

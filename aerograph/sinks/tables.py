@@ -29,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on any file system that Spark reads."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """Newest version folder under ``path`` that holds a ``_SUCCESS`` marker."""
     fs, root = _fs(spark, path)

@@ -7,42 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _without_case_duplicates(dtype: T.DataType) -> T.DataType:
-    """Drop struct fields whose names differ from a sibling only by case.
+def _distinct_names(dtype: T.DataType) -> T.DataType:
+    """Rename struct fields whose names differ from a sibling's only by case.
 
     JSON member names are case-sensitive, but Spark column names are not by
-    default; of each such group the name sorting last (the lower-case
-    spelling) is kept.  Nested structs and arrays are cleaned too.
+    default.  The lower-case spelling keeps its name; others get a number, as
+    in ``City_2``.  Nested structs and arrays are treated too.
     """
     if isinstance(dtype, T.StructType):
-        chosen: dict[str, T.StructField] = {}
-        for field in dtype.fields:
-            key = field.name.lower()
-            if key not in chosen or field.name > chosen[key].name:
-                chosen[key] = field
-        return T.StructType([T.StructField(f.name, _without_case_duplicates(f.dataType), f.nullable)
-                             for f in dtype.fields if chosen[f.name.lower()] is f])
+        names, taken = {}, {f.name.lower() for f in dtype.fields}
+        seen: set[str] = set()
+        for name in sorted((f.name for f in dtype.fields), reverse=True):
+            new, n = name, 2
+            while new.lower() in seen or (new != name and new.lower() in taken):
+                new, n = f"{name}_{n}", n + 1
+            names[name] = new
+            seen.add(new.lower())
+        return T.StructType([T.StructField(names[f.name], _distinct_names(f.dataType), f.nullable) for f in dtype.fields])
     if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_without_case_duplicates(dtype.elementType), dtype.containsNull)
+        return T.ArrayType(_distinct_names(dtype.elementType), dtype.containsNull)
     return dtype
 
 
 def json_scan(spark: SparkSession, path: str, cache: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON-lines files with a schema inferred from the data.
 
-    Inference runs as a distributed job with case-sensitive names (so a
-    message spelling ``City`` next to ``city`` does not fail the scan); the
-    data is then read with the cleaned schema, matching names exactly.  On
-    large folders pass ``sampling_ratio`` below 1 to infer from a sample.
+    Every member is kept: of two that differ only in case, such as ``city`` and
+    ``City``, the second becomes ``City_2``.  A line that holds an array gives
+    one row for each element, and blank lines give none.  On large folders pass
+    ``sampling_ratio`` below 1 to infer the schema from a sample.
     """
     key = "spark.sql.caseSensitive"
     previous = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
-        inferred = spark.read.option("samplingRatio", str(sampling_ratio)).json(path).schema
+        exact = spark.read.option("samplingRatio", str(sampling_ratio)).json(path).schema
     finally:
         spark.conf.set(key, previous)
-    df = spark.read.schema(_without_case_duplicates(inferred)).json(path)
+    named = _distinct_names(exact)
+    if named == exact:
+        df = spark.read.schema(exact).json(path)
+    else:
+        # Members are matched by exact name, then renamed by position.
+        one = F.array(F.from_json("value", exact))
+        elements = F.when(F.ltrim("value").startswith("["), F.from_json("value", T.ArrayType(exact)))
+        rows = F.coalesce(elements, one).cast(T.ArrayType(named))
+        lines = spark.read.text(path).where(F.trim("value") != "")
+        df = lines.select(F.explode(rows).alias("row")).select("row.*")
     return df.cache() if cache else df
 
 

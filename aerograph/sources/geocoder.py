@@ -23,7 +23,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as FutureTimeout
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,6 +49,15 @@ def _call(fetch: Fetch, lat: float, lon: float) -> tuple[dict | None, str | None
         return None, f"{type(exc).__name__}: {exc}"
 
 
+def _call_within(fetch: Fetch, lat: float, lon: float, timeout_s: float) -> tuple[pd.Timestamp, dict | None, str | None]:
+    """One request and its start; after ``timeout_s`` it is given up and leaves its place to the next."""
+    when, answer = pd.Timestamp.now(tz="UTC"), []
+    request = Thread(target=lambda: answer.append(_call(fetch, lat, lon)), daemon=True)
+    request.start()
+    request.join(timeout_s)
+    return (when, *answer[0]) if answer else (when, None, f"timeout after {timeout_s:g} s")
+
+
 def request_rate_limited(pending: DataFrame, fetch: Fetch, requests_per_second: float = 1.0,
                          partitions: int = 1) -> DataFrame:
     """One request per pending pair, at most ``requests_per_second`` overall."""
@@ -77,8 +86,8 @@ def request_concurrent(pending: DataFrame, fetch: Fetch, in_flight: int = 10, ti
     """One request per pending pair, at most ``in_flight`` at once overall.
 
     The bound is split across partitions (``partitions`` must not exceed
-    ``in_flight``); a request slower than ``timeout_s`` is a transport
-    failure with a NULL status.
+    ``in_flight``); a request that takes longer than ``timeout_s`` from its own
+    start is a transport failure with a NULL status.
     """
     if partitions > in_flight:
         raise ValueError("more request partitions than requests allowed in flight")
@@ -87,16 +96,9 @@ def request_concurrent(pending: DataFrame, fetch: Fetch, in_flight: int = 10, ti
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=workers) as pool:
             for batch in batches:
-                started = []
-                for lat, lon in zip(batch["latitude"], batch["longitude"]):
-                    started.append((lat, lon, pd.Timestamp.now(tz="UTC"), pool.submit(_call, fetch, float(lat), float(lon))))
-                rows = []
-                for lat, lon, when, future in started:
-                    try:
-                        reply, error = future.result(timeout=timeout_s)
-                    except FutureTimeout:
-                        reply, error = None, f"timeout after {timeout_s:g} s"
-                    rows.append(_reply_row(lat, lon, when, reply, error))
+                pairs = [(float(lat), float(lon)) for lat, lon in zip(batch["latitude"], batch["longitude"])]
+                answers = pool.map(lambda pair: _call_within(fetch, *pair, timeout_s), pairs)
+                rows = [_reply_row(*pair, *answer) for pair, answer in zip(pairs, answers)]
                 yield pd.DataFrame(rows, columns=["latitude", "longitude", "requested_at", "status",
                                                   "content_type", "body", "error"])
 

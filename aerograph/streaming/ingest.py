@@ -56,9 +56,6 @@ ARCHIVE_ROW = T.StructType([
     T.StructField("city", T.StringType())])
 
 AQ, MEASUREMENT, CITY = "AQCityInfo", "Measurement", "City"
-# Up to this many place names first seen in one micro-batch are looked up in
-# the stored measurements by an IN filter; more fall back to a join.
-NEW_CITY_LOOKUP_LIMIT = 1000
 IS_MEASUREMENT_OF, REPRESENTS = "IS_MEASUREMENT_OF", "REPRESENTS"
 REPRESENTS_RETAINED = "REPRESENTS_RETAINED"
 # Per-batch marker that a whole-graph batch already wrote its REPRESENTS version.
@@ -160,19 +157,11 @@ def link_measurements(store: GraphStore, batch_id: int) -> None:
                   or store.latest_snapshot(MEASUREMENT) is not None)
     if aq_folder is not None and other_meas:
         this_aq = spark.read.schema(AQ_ROW).parquet(aq_folder).select("city")
-        others = store.read_batches(AQ, AQ_ROW, exclude={aq_folder}).select("city")
+        others = store.node_rows(vertices.AQ_CITY, AQ_ROW, exclude={aq_folder}).select("city")
         first_seen = this_aq.join(others, "city", "left_anti")
-        snap = store.latest_snapshot(AQ)
-        if snap is not None:
-            first_seen = first_seen.join(spark.read.schema(AQ_ROW).parquet(snap).select("city"), "city", "left_anti")
-        new_cities = [r.city for r in first_seen.limit(NEW_CITY_LOOKUP_LIMIT + 1).collect()]
-        if new_cities:
+        if not first_seen.isEmpty():
             older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW, exclude={meas_folder} if meas_folder else None)
-            older = older.select("parameter", "city", "lastUpdated")
-            if len(new_cities) <= NEW_CITY_LOOKUP_LIMIT:
-                # A handful of new places: pushed down as an IN filter to the scan.
-                older = older.where(F.col("city").isin(new_cities))
-            created = created.unionByName(edges.is_measurement_of_edges(older.distinct(), first_seen))
+            created = created.unionByName(edges.is_measurement_of_edges(older, first_seen))
     store.write_batch(IS_MEASUREMENT_OF, batch_id, created.distinct())
 
 
@@ -194,10 +183,12 @@ def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) ->
         previous = represents(store) if store.latest_snapshot(REPRESENTS) else None
         changed = (previous is None or not current.exceptAll(previous).isEmpty()
                    or not previous.exceptAll(current).isEmpty())
+        if changed and retain:
+            # Before the new version: a crash in between repeats both, and loses no edge.
+            kept = retained_represents(store)
+            store.write_batch(REPRESENTS_RETAINED, batch_id, current.subtract(kept))
         if changed:
             store.write_snapshot(REPRESENTS, current)
-        if retain:
-            store.write_batch(REPRESENTS_RETAINED, batch_id, current)
     finally:
         current.unpersist()
 
@@ -207,12 +198,16 @@ def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) ->
 COMPACT_EVERY = 50
 
 
-def compact_place_labels(store: GraphStore, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    """Fold the small per-place labels periodically (the measurement label is
-    compacted by a separate scheduled job)."""
+def compact_places(store: GraphStore, batch_id: int, labels: list, every: int = COMPACT_EVERY) -> None:
+    """Fold small per-place labels periodically.
+
+    Only the query that writes a label folds it, so a batch is never folded
+    before its measurements are linked.  The measurement label is compacted by
+    a separate scheduled job.
+    """
     if every and batch_id > 0 and batch_id % every == 0:
-        store.compact(vertices.AQ_CITY, AQ_ROW)
-        store.compact(vertices.CITY, CITY_ROW)
+        for spec, schema in labels:
+            store.compact(spec, schema)
 
 
 def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool = True):
@@ -221,7 +216,7 @@ def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool
         write_station_batch(store, batch, batch_id, archive)
         if relink:
             relink_represents(store, batch_id)
-        compact_place_labels(store, batch_id)
+        compact_places(store, batch_id, [(vertices.AQ_CITY, AQ_ROW)])
     return write
 
 
@@ -230,7 +225,7 @@ def city_batch_writer(store: GraphStore, retain: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_city_batch(store, batch, batch_id)
         relink_represents(store, batch_id, retain)
-        compact_place_labels(store, batch_id)
+        compact_places(store, batch_id, [(vertices.CITY, CITY_ROW)])
     return write
 
 
@@ -244,7 +239,7 @@ def fanout_batch_writer(store: GraphStore, retain: bool = False):
             write_station_batch(store, station_part, batch_id, archive=True)
             write_city_batch(store, city_part, batch_id)
             relink_represents(store, batch_id, retain)
-            compact_place_labels(store, batch_id)
+            compact_places(store, batch_id, [(vertices.AQ_CITY, AQ_ROW), (vertices.CITY, CITY_ROW)])
         finally:
             batch.unpersist()
     return write

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerograph.functions.joins import stored_side
 from aerograph.functions.latest import latest_per_key
 from aerograph.functions.payload import json_variant, payload_text, variant_kind
 from aerograph.operators import cities as city_ops
@@ -139,6 +140,19 @@ def station_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.measurement_nodes(station_stream_ingest(spark, tables_dir))
 
 
+def resumed_ingest_job(spark: SparkSession, tables_dir: str, stop_after_s: int = 3) -> DataFrame:
+    """Station job stopped wherever it is after a few seconds and restarted from its
+    checkpoints; the Measurement node table read back."""
+    root = work_dir(spark, "resumed-ingest")
+    store = GraphStore(spark, f"{root}/graph")
+    stream = _stream(spark, tables_dir, tables.STATION_MESSAGES)
+    queries = ingest.start_station_ingest(stream, store, f"{root}/archive", f"{root}/checkpoints", DRAIN)
+    queries[-1].awaitTermination(stop_after_s)
+    for query in queries:
+        query.stop()
+    return ingest.measurement_nodes(station_stream_ingest(spark, tables_dir, root))
+
+
 def city_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole city job after the station job; the City node table read back."""
     root = work_dir(spark, "city-ingest")
@@ -266,9 +280,10 @@ def start_geocode_stream(stream: DataFrame, replies: DataFrame, store: GraphStor
 
     Each micro-batch looks up its distinct coordinate pairs once in the
     latest reply per pair and stores the geocoded messages under its batch id.
+    The answers are worked out once, when the stream starts.
     """
     store = store.for_writer("geocode")
-    answers = latest_stream_answers(replies)
+    answers = stored_side(latest_stream_answers(replies))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         places = stations.station_places(batch)
@@ -278,6 +293,16 @@ def start_geocode_stream(stream: DataFrame, replies: DataFrame, store: GraphStor
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+def geocode_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station messages geocoded as they stream in, read back."""
+    root = work_dir(spark, "geocode-stream")
+    store = GraphStore(spark, f"{root}/store")
+    ingest.await_all([start_geocode_stream(_stream(spark, tables_dir, tables.STATION_MESSAGES),
+                                           tables.geocoder_replies(spark, tables_dir), store, f"{root}/checkpoint", DRAIN)])
+    return store.read_batches("geocoded", "seq long, latitude double, longitude double, reported_city string, "
+                                          "geocoded_city string")
+
+
 def console_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-info rows printed to the console untruncated, also returned."""
     stream = stations.station_info(_stream(spark, tables_dir, tables.STATION_MESSAGES)).select("country", "location", "city")
@@ -301,25 +326,21 @@ def start_redelivery_dedup(stream: DataFrame, store: GraphStore, checkpoint: str
                            trigger: dict | None = None):
     """Drop redeliveries as messages stream in.
 
-    Each micro-batch reads the stored per-(payload, hour) last arrivals of
-    earlier batches - only the hours that can still matter - flags its
-    messages, and writes the kept messages and its own state rows under its
-    batch id (a replayed batch is skipped).  Messages are expected in
-    arrival order across micro-batches, as a topic delivers them.
+    Each micro-batch reads the state of the batch before it (last arrivals by
+    payload digest and hour, of the last hours only), flags its messages, and
+    writes the kept messages and the new state under its batch id (a replayed
+    batch is skipped).  Messages are expected in arrival order across
+    micro-batches, as a topic delivers them.
     """
     store = store.for_writer("dedup")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            first = batch.agg(F.min(F.floor(F.unix_micros("arrival_ts") / F.lit(stateful.HOUR_MICROS)))).first()[0]
-            own = store.committed_batches("dedup_state").get(batch_id)
-            earlier = None
-            if first is not None:
-                earlier = (store.read_batches("dedup_state", stateful.DEDUP_STATE, exclude={own} if own else None)
-                           .where(F.col("bucket") >= F.lit(first - 1)))
+            before = {b: folder for b, folder in store.committed_batches("dedup_state").items() if b < batch_id}
+            earlier = store.spark.read.schema(stateful.DEDUP_STATE).parquet(before[max(before)]) if before else None
             store.write_batch("kept", batch_id, stateful.drop_redeliveries(batch, earlier))
-            store.write_batch("dedup_state", batch_id, stateful.redelivery_state(batch))
+            store.write_batch("dedup_state", batch_id, stateful.redelivery_state(batch, earlier))
         finally:
             batch.unpersist()
 
@@ -362,14 +383,16 @@ def drain_keyed_aggregation(aggregated: DataFrame, keys: list[str], root: str,
                             trigger: dict | None = None) -> DataFrame:
     """Run a streaming aggregation in update mode and return its final rows.
 
-    Each micro-batch's updated rows are stored under its batch id (a replay
-    is skipped); the final table is the last update per key.
+    Each micro-batch's updated rows are stored under its batch id; the final
+    table is the last update per key.  A batch replayed after a crash is not
+    stored again but still runs, since Spark commits its state only then.
     """
     spark = aggregated.sparkSession
     store = GraphStore(spark, f"{root}/store", "aggregate")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch("updates", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
+        if not store.write_batch("updates", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("long"))):
+            batch.write.format("noop").mode("overwrite").save()
 
     q = (aggregated.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or DRAIN)).start())
@@ -413,20 +436,8 @@ def station_city_mismatch_stream_job(spark: SparkSession, tables_dir: str) -> Da
 
 def station_latest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and pollutant, the newest reading, kept by a streaming aggregation."""
-    root = work_dir(spark, "station-latest")
-    store = GraphStore(spark, f"{root}/store")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch("updates", batch_id, batch)
-
     state = stateful.station_latest_state(_stream(spark, tables_dir, tables.STATION_MESSAGES))
-    q = (state.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(**DRAIN).start())
-    ingest.await_all([q])
-    updates = store.read_batches("updates", state.schema)
-    latest = latest_per_key(updates, ["location", "parameter"],
-                            ["city", "reading_ts", "lastUpdated", "value", "unit"],
-                            ["reading_ts", "arrival_ts", "seq", "pos"])
+    latest = drain_keyed_aggregation(state, ["location", "parameter"], work_dir(spark, "station-latest"))
     return latest.select("location", "parameter", "city", "reading_ts", "lastUpdated", "value", "unit")
 
 

@@ -184,7 +184,7 @@ def test_stream_geocoding_equals_batch(spark, sf001):
     ingest.await_all([q])
     got = store.read_batches("geocoded", "seq long, latitude double, longitude double, reported_city string, "
                                          "geocoded_city string")
-    assert same(got, geocoding.geocode_stream_job(spark, sf001))
+    assert same(got, geocoding.geocode_messages_job(spark, sf001))
 
 
 @pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
@@ -195,3 +195,58 @@ def test_streamed_station_views_equal_batch(spark, tables_name):
     assert same(stream_jobs.station_registry_stream_job(spark, d), reports.station_registry_job(spark, d))
     assert same(stream_jobs.station_nearest_city_stream_job(spark, d), geocoding.station_nearest_city_job(spark, d))
     assert same(stream_jobs.station_city_mismatch_stream_job(spark, d), geocoding.station_city_mismatch_job(spark, d))
+
+
+def test_stateful_view_restarts_at_first_try_after_a_crash(spark, small, monkeypatch):
+    from aerograph.operators import stations
+    from aerograph.plans import reports
+    from aerograph.streaming.jobs import drain_keyed_aggregation
+    stations_df, _ = small
+    root = work_dir(spark, "test-crash")
+    land(stations_df.where("seq % 2 = 0"), f"{root}/topic", 1)
+
+    def run():
+        places = stations.station_places(folder_stream(spark, f"{root}/topic", 1))
+        return drain_keyed_aggregation(reports.station_registry(places), ["location"], root)
+
+    stored = GraphStore.write_batch
+
+    def crash(self, *args, **kwargs):
+        stored(self, *args, **kwargs)
+        raise RuntimeError("made-up crash after the output was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(GraphStore, "write_batch", crash)
+        with pytest.raises(Exception):
+            run()
+    land(stations_df.where("seq % 2 = 1"), f"{root}/topic", 1)
+    want = reports.station_registry(stations.station_places(stations_df))
+    assert same(run().select(*want.columns), want)
+
+
+def test_compaction_bounds_what_a_batch_reads(spark):
+    from aerograph.operators import vertices
+    from tests.helpers import station, topic_rows
+    store = GraphStore(spark, f"{work_dir(spark, 'test-bounded')}/graph")
+    for i in range(6):
+        ingest.write_station_batch(store, topic_rows(spark, [station(f"C{i % 2}", "IT", "L")], start_seq=i), i)
+        ingest.compact_places(store, i, [(vertices.AQ_CITY, ingest.AQ_ROW)], every=2)
+        assert len(store.unfolded(ingest.AQ, store.latest_snapshot(ingest.AQ))) <= 2
+    assert sorted(r.city for r in ingest.aq_nodes(store).collect()) == ["C0", "C1"]
+
+
+def test_resumed_ingest_equals_batch(spark, small, sf001):
+    from aerograph.streaming.jobs import resumed_ingest_job
+    assert same(resumed_ingest_job(spark, sf001, stop_after_s=2), graph.measurement_nodes(small[0]))
+
+
+def test_retained_edges_outlive_a_change_of_country(spark):
+    from tests.helpers import city, station, topic_rows
+    store = GraphStore(spark, f"{work_dir(spark, 'test-retained')}/graph")
+    for i, country in enumerate(["IT", "IT", "FR"]):
+        ingest.write_station_batch(store, topic_rows(spark, [station("Rome", country, "R")], start_seq=i), i)
+        ingest.write_city_batch(store, topic_rows(spark, [city("Rome", "IT")], start_seq=i), i)
+        ingest.relink_represents(store, i, retain=True)
+    assert ingest.represents(store).count() == 0
+    assert [tuple(r) for r in ingest.retained_represents(store).collect()] == [("Rome", "Rome", "IT")]
+    assert store.read_batches(ingest.REPRESENTS_RETAINED, ingest.REPRESENTS_ROW).count() == 1
