@@ -77,7 +77,8 @@ city_rows AS (
     CASE WHEN ok THEN {_number('t', '$.population')} END AS population,
     CASE WHEN ok THEN {_number('t', '$.latitude', 'FLOAT')} END AS latitude,
     CASE WHEN ok THEN {_number('t', '$.longitude', 'FLOAT')} END AS longitude,
-    CASE WHEN ok THEN {_text('t', '$.iso2')} END AS iso2
+    CASE WHEN ok THEN {_text('t', '$.iso2')} END AS iso2,
+    CASE WHEN ok THEN {_text('t', '$.id')} END AS id
   FROM city_doc
 )"""
 

@@ -21,6 +21,7 @@ from aerograph.operators.geocode import latest_stream_answers
 from aerograph.plans import graph as graph_plan
 from aerograph.plans.geocoding import (DEFAULT_RADIUS_KM, geocode_messages, latest_station_positions,
                                        station_city_mismatch)
+from aerograph.plans.monitoring import hourly_exposure
 from aerograph.plans.reports import station_registry
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
@@ -29,7 +30,7 @@ from aerograph.sinks.tables import read_latest, write_version
 from aerograph.sources import tables
 from aerograph.sources.files import json_scan
 from aerograph.sources.topics import folder_stream, topic_stream
-from aerograph.sql import READING_INSTANT, READING_ROWS, with_ctes
+from aerograph.sql import GRAPH, READING_INSTANT, READING_ROWS, with_ctes
 from aerograph.streaming import ingest, stateful
 
 DRAIN = {"availableNow": True}
@@ -237,6 +238,38 @@ def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "REPRESENTS": ingest.represents(store)})
 
 
+def relationships(store: GraphStore) -> DataFrame:
+    """Both edge types of a stored graph in one table, with the labels and keys of their ends."""
+    text = lambda value, name: F.lit(value).cast("string").alias(name)
+    of_city = ingest.is_measurement_of(store).select(
+        text(ingest.IS_MEASUREMENT_OF, "rel_type"), text(ingest.MEASUREMENT, "src_label"), F.col("city").alias("src_city"),
+        "parameter", "lastUpdated", text(ingest.AQ, "dst_label"), "dst_city")
+    represents = ingest.represents(store).select(
+        text(ingest.REPRESENTS, "rel_type"), text(ingest.AQ, "src_label"), "src_city", text(None, "parameter"),
+        text(None, "lastUpdated"), text(ingest.CITY, "dst_label"), "dst_city")
+    return of_city.unionByName(represents)
+
+
+def graph_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole graph exported to a folder store; its relationships read back.
+
+    ``sinks.graph.export_nodes`` and ``export_relationships`` send the same
+    tables to a graph database.
+    """
+    store = GraphStore(spark, f"{work_dir(spark, 'graph-export')}/graph")
+    graph_sink(store, graph_plan.build_graph(tables.station_messages(spark, tables_dir),
+                                             tables.city_messages(spark, tables_dir)), 0)
+    return relationships(store)
+
+
+def station_hourly_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted exposure per country, pollutant and hour, from both topics read as streams."""
+    averages = hourly_city_averages_stream_job(spark, tables_dir)
+    store = fanout(spark, tables_dir)
+    linked = stored_side(graph_plan.linked_cities(ingest.represents(store), ingest.city_nodes(store)))
+    return hourly_exposure(averages, linked)
+
+
 def graph_batch_rebuild(station_msgs: DataFrame, city_msgs: DataFrame, root: str) -> graph_plan.Graph:
     """Rebuild the whole graph in one batch run and return it as stored.
 
@@ -532,7 +565,7 @@ timed_readings AS (
   SELECT *, {READING_INSTANT.format(c='lastUpdated')} AS reading_ts FROM reading_rows
 )"""
 
-HOURLY_CITY_AVERAGES_STREAM_SQL = with_ctes(_TIMED_READINGS + """,
+_STATION_HOURS = _TIMED_READINGS + """,
 station_hours AS (
   SELECT city, location, parameter, unit, date_trunc('hour', reading_ts) AS hour_start, value
   FROM timed_readings
@@ -541,10 +574,28 @@ station_hours AS (
     AND arrival_ts <= date_trunc('hour', reading_ts) + INTERVAL 4 HOUR
   QUALIFY row_number() OVER (PARTITION BY city, location, parameter, unit, date_trunc('hour', reading_ts)
                              ORDER BY arrival_ts DESC, seq DESC, pos DESC) = 1
-)""", """
+)"""
+
+HOURLY_CITY_AVERAGES_STREAM_SQL = with_ctes(_STATION_HOURS, """
 SELECT city, parameter, unit, hour_start, count(*) AS n_stations, avg(value) AS mean_value
 FROM station_hours GROUP BY city, parameter, unit, hour_start""")
 
+STATION_HOURLY_EXPOSURE_SQL = with_ctes(GRAPH + _STATION_HOURS.removeprefix(READING_ROWS) + """,
+city_hours AS (
+  SELECT city, parameter, hour_start, avg(value) AS mean_value FROM station_hours WHERE unit = 'µg/m³' GROUP BY ALL
+)""", """
+SELECT c.country, parameter, hour_start, count(*) AS n_cities, sum(c.population) AS covered_population,
+       sum(c.population * mean_value) / sum(c.population) AS exposure
+FROM city_hours h JOIN represents r ON h.city = r.src_city JOIN city_nodes c ON c.city = r.dst_city
+WHERE c.population > 0 GROUP BY c.country, parameter, hour_start""")
+
+GRAPH_EXPORT_SQL = with_ctes(GRAPH, """
+SELECT 'IS_MEASUREMENT_OF' AS rel_type, 'Measurement' AS src_label, m.city AS src_city, m.parameter, m.lastUpdated,
+       'AQCityInfo' AS dst_label, a.city AS dst_city
+FROM measurement_nodes m JOIN aq_nodes a ON m.city = a.city
+UNION ALL
+SELECT 'REPRESENTS', 'AQCityInfo', src_city, NULL, NULL, 'City', dst_city FROM represents""")
+
 STATION_LATEST_STREAM_SQL = with_ctes(_TIMED_READINGS, """
 SELECT location, parameter, city, reading_ts, lastUpdated, value, unit FROM timed_readings
 WHERE location IS NOT NULL AND parameter IS NOT NULL AND reading_ts IS NOT NULL
