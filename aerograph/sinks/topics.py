@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerograph.sinks.tables import folder_exists
+
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 
 
@@ -37,13 +39,18 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
 def publish_folder(messages: DataFrame, folder: str) -> None:
     """Append messages to a topic's folder stand-in.
 
-    Each task's messages form one partition of the stand-in; the offset is
-    the position inside it and the arrival time the publish time.
+    Each task's messages form one partition of the stand-in; offsets rise
+    inside it, also over later appends, and the arrival time is the publish
+    time.  One job at a time publishes to a folder.
     """
+    spark, last = messages.sparkSession, None
+    if folder_exists(spark, folder):
+        last = read_folder(spark, folder).agg(F.max("seq")).first()[0]
+    number = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
     stamped = messages.select(
-        F.monotonically_increasing_id().alias("seq"),
+        number.alias("seq"),
         F.spark_partition_id().alias("topic_partition"),
-        F.monotonically_increasing_id().alias("topic_offset"),
+        number.alias("topic_offset"),
         F.current_timestamp().alias("arrival_ts"),
         "key", "value", "headers")
     stamped.write.mode("append").parquet(folder)
