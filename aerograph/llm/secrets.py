@@ -3,9 +3,10 @@
 Each text starts a worklist.  Every layer taken from it is searched for
 secrets, and the runs in it that decode - percent signs, ``\\u`` and ``\\x``
 escapes, base64, gzip and zlib data - go onto the list as new layers, until none
-is left.  A layer seen before in the same text is not taken again, so the list
-ends even where decoding runs in a circle.  Each layer remembers which
-characters of the original text its own characters come from.
+is left.  A run is decoded once for each place in the original text, so every
+copy of a secret is found, and the list ends even where decoding runs in a
+circle.  Each layer remembers which characters of the original text its own
+characters come from.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     found: dict[tuple[int, int, str], int] = {}
     # A layer is its text and either each character's start in the original or one span for all.
     work: list[tuple[str, list[int] | None, tuple[int, int], int]] = [(text or "", None, (0, len(text or "")), 0)]
-    seen = {text or ""}
+    seen: set[tuple[str, int]] = set()  # encoded runs and where they start in the original
     while work:
         layer, origin, whole, depth = work.pop()
 
@@ -108,15 +109,18 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
             found.setdefault((*spot(start, end), kind), depth)
         if "%" in layer or "\\" in layer:
             plain = unescaped(layer)
-            if plain and plain[0] not in seen:
-                seen.add(plain[0])
+            if plain:
                 places = [spot(i, i + 1)[0] for i in plain[1]] if origin or not depth else None
                 work.append((plain[0], places, whole, depth + 1))
         for run in BASE64.finditer(layer):
+            span = spot(*run.span())
+            key = (run[0].rstrip("="), span[0])
+            if key in seen:
+                continue
+            seen.add(key)
             plain = unpacked(run[0])
-            if plain and plain not in seen:
-                seen.add(plain)
-                work.append((plain, None, spot(*run.span()), depth + 1))
+            if plain:
+                work.append((plain, None, span, depth + 1))
     order = sorted(found.items(), key=lambda x: (x[0][0], KINDS.index(x[0][2]), x[0][1]))
     return [(kind, start, end, depth) for (start, end, kind), depth in order]
 

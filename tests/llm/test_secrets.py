@@ -46,6 +46,15 @@ def test_encoded_secret_takes_the_span_of_its_code(wrap):
     assert 6 <= spans[0][1] < spans[0][2] <= 6 + len(code)
 
 
+def test_every_copy_of_an_encoded_secret_is_found(spark):
+    code = base64.b64encode(b"the password=hunter2222").decode()
+    for copy in (code, quote(code, safe="")):
+        text = f"a {copy} b {copy} c"
+        assert [text[start:start + 8] for _, start, _, _ in secret_spans(text)] == [code[:8]] * 2
+    docs = spark.createDataFrame([(f"a {code} b {code} c",)], "text string")
+    assert redact_secrets(docs).first().text == "a [secret] b [secret] c"
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
