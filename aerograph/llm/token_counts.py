@@ -1,10 +1,10 @@
-"""Token counts under a unigram vocabulary, without building the tokens.
+"""Token counts under a vocabulary of merged pieces, without building the ids.
 
-An Aho-Corasick automaton finds every vocabulary piece in a text; a dynamic
-programme carries, for each position, the best score that reaches it and the
-number of pieces on that path.  Of equal scores the path whose last piece is
-longest wins, as in the tokenizer; a character that no piece covers counts one
-token for each of its bytes.
+A word starts as single characters.  Of all neighbours that together spell a
+piece of the vocabulary, those whose piece has the best score are merged first,
+the leftmost of equal ones, until none is left, as in the tokenizer.  A
+character that no piece covers counts one token for each of its bytes.  The
+vocabulary must take texts as they are, without a normalisation of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +23,6 @@ from aerograph.llm.byte_bpe import small
 
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # how the vocabulary writes a space
-UNKNOWN = 10.0  # how far an uncovered character scores below the worst piece
 CACHED_WORDS = 250_000
 
 
@@ -30,20 +30,14 @@ class WordCounts(dict):
     """Tokens of each word, worked out at its first use."""
 
     def __init__(self, model: bytes):
-        import ahocorasick
         import sentencepiece
 
         super().__init__()
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = {library.id_to_piece(i): library.get_score(i) for i in range(library.get_piece_size())
-                  if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))}
-        self.found = ahocorasick.Automaton()
-        for piece, score in pieces.items():
-            self.found.add_word(piece, (len(piece), score))
-        self.found.make_automaton()
-        self.unknown = min(pieces.values()) - UNKNOWN
+        self.scores = {library.id_to_piece(i): library.get_score(i) for i in range(library.get_piece_size())
+                       if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))}
         # A text may be cut before a space, and around line breaks, unless a piece reaches across.
-        if any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in pieces):
+        if any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.scores):
             self.words = lambda text: [text] if text else []
         else:
             self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n").findall
@@ -55,23 +49,32 @@ class WordCounts(dict):
         return n
 
     def count(self, word: str) -> int:
-        """Pieces on the best path through ``word``."""
-        score, pieces, at = [0.0] * (len(word) + 1), [0] * (len(word) + 1), 0
-        matches = self.found.iter(word)
-        end, match = next(matches, (-1, None))
-        for at in range(len(word)):
-            best, n, single = None, 0, False
-            while end == at:  # pieces that end here, longest first
-                length, own = match
-                start = at + 1 - length
-                if best is None or score[start] + own > best:
-                    best, n = score[start] + own, pieces[start] + 1
-                single = single or length == 1
-                end, match = next(matches, (-1, None))
-            if not single and (best is None or score[at] + self.unknown > best):
-                best, n = score[at] + self.unknown, pieces[at] + len(word[at].encode())
-            score[at + 1], pieces[at + 1] = best, n
-        return pieces[-1]
+        """Tokens that are left of ``word`` when nothing more can be merged."""
+        size, score = len(word), self.scores.get
+        after = list(range(1, size + 1))  # where the token that starts here ends; 0 if none starts here
+        before = list(range(-1, size))  # where the token before it starts
+        pairs = []  # neighbours that spell a piece: score, start and end, the next to merge on top
+
+        def pair(start: int, end: int) -> None:
+            own = score(word[start:end])
+            if own is not None:
+                heappush(pairs, (-own, start, end))
+
+        for start in range(size - 1):
+            pair(start, start + 2)
+        while pairs:
+            _, start, end = heappop(pairs)
+            middle = after[start]
+            if not middle or middle >= end or after[middle] != end:
+                continue  # one of the two has been merged with another token
+            after[start], after[middle] = end, 0
+            before[end] = start
+            if end < size:
+                pair(start, after[end])
+            if start:
+                pair(before[start], end)
+        return sum(1 if end - start > 1 or word[start] in self.scores else len(word[start].encode())
+                   for start, end in enumerate(after) if end)
 
     def text(self, text: str | None) -> int:
         """Tokens of a whole text, which is read as if a space stood before it."""
@@ -84,7 +87,7 @@ def word_counts(model: bytes) -> WordCounts:
 
 
 def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
-    """``docs`` with ``count_col``: tokens of the text under the pieces and scores of a vocabulary file.
+    """``docs`` with ``count_col``: tokens of the text under the pieces and merge order of a vocabulary file.
 
     NULL and empty texts have none.  A column already named ``count_col`` is replaced.
     """
