@@ -79,7 +79,7 @@ def unpacked(run: str) -> str | None:
         try:
             data = zlib.decompressobj(47).decompress(data, LONGEST_UNPACKED)
         except zlib.error:
-            return None
+            pass  # plain text can start with the same bytes, such as an x
     try:
         text = data.decode()
     except UnicodeDecodeError:

@@ -55,6 +55,11 @@ def test_every_copy_of_an_encoded_secret_is_found(spark):
     assert redact_secrets(docs).first().text == "a [secret] b [secret] c"
 
 
+def test_encoded_text_may_start_like_compressed_data():
+    code = base64.b64encode(b"x-api-key: token=abcdef123456").decode()
+    assert secret_spans(code) == [("assign", 0, len(code), 1)]
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
