@@ -69,7 +69,7 @@ def unescaped(text: str) -> tuple[str, list[int]] | None:
 
 
 def unpacked(run: str) -> str | None:
-    """The readable text in a base64 run, unfolded if it is compressed; None if there is none."""
+    """The text in a base64 run, unfolded if it is compressed; None if its bytes are no UTF-8."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
@@ -81,10 +81,9 @@ def unpacked(run: str) -> str | None:
         except zlib.error:
             pass  # plain text can start with the same bytes, such as an x
     try:
-        text = data.decode()
+        return data.decode()
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:

@@ -60,6 +60,12 @@ def test_encoded_text_may_start_like_compressed_data():
     assert secret_spans(code) == [("assign", 0, len(code), 1)]
 
 
+@pytest.mark.parametrize("mark", ["\u00a0", "\u202f", "\u3000", "\u00ad", "\u200b", "\f", "\x1b[31m", "\0"])
+def test_unprintable_characters_hide_no_secret(mark):
+    code = base64.b64encode(f"voici{mark}: token=abcdef123456".encode()).decode()
+    assert secret_spans(code)[0][0] == "assign"
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
