@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ SHORTEST_VALUE = 6
 
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 LONGEST_UNPACKED = 1 << 24  # bytes that one compressed run may unfold to, against decompression bombs
 
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
@@ -68,6 +70,41 @@ def unescaped(text: str) -> tuple[str, list[int]] | None:
     return "".join(out) + text[at:], origin
 
 
+def opens_text(line: str) -> bool:
+    """Whether a line of base64 can be the first of a longer text or of compressed data."""
+    data = base64.b64decode(line[:len(line) // 4 * 4], b"-_" if "-" in line or "_" in line else None)
+    try:
+        return compressed(data) or bool(codecs.getincrementaldecoder("utf-8")().decode(data))
+    except UnicodeDecodeError:
+        return False
+
+
+def encoded_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every base64 run, and of every block of lines that one run may be wrapped over.
+
+    All lines of a block but the last are equally long.  What follows them may
+    be the last line or a word of its own, so a block is given with and without it.
+    """
+    done = 0
+    for run in BASE64.finditer(text):
+        start, end = run.span()
+        line = NEXT_LINE.match(text, end) if start >= done and run[0][-1] != "=" else None
+        if line and opens_text(run[0]):
+            done = end
+            while line and len(line[1]) == end - start and line[1][-1] != "=":
+                done = line.end()
+                line = NEXT_LINE.match(text, done)
+            if line and len(line[1]) <= end - start:
+                yield start, line.end()
+            if done > end:
+                yield start, done
+        yield start, end
+
+
+def compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"
+
+
 def unpacked(run: str) -> str | None:
     """The text in a base64 run, unfolded if it is compressed; None if its bytes are no UTF-8."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
@@ -75,7 +112,7 @@ def unpacked(run: str) -> str | None:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
         return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+    if compressed(data):
         try:
             data = zlib.decompressobj(47).decompress(data, LONGEST_UNPACKED)
         except zlib.error:
@@ -96,6 +133,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     # A layer is its text and either each character's start in the original or one span for all.
     work: list[tuple[str, list[int] | None, tuple[int, int], int]] = [(text or "", None, (0, len(text or "")), 0)]
     seen: set[tuple[str, int]] = set()  # encoded runs and where they start in the original
+    blocks: set[tuple[int, int]] = set()  # spans of wrapped runs
     while work:
         layer, origin, whole, depth = work.pop()
 
@@ -111,15 +149,25 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
             if plain:
                 places = [spot(i, i + 1)[0] for i in plain[1]] if origin or not depth else None
                 work.append((plain[0], places, whole, depth + 1))
-        for run in BASE64.finditer(layer):
-            span = spot(*run.span())
-            key = (run[0].rstrip("="), span[0])
+        for start, end in encoded_runs(layer):
+            span, run = spot(start, end), layer[start:end]
+            if "\n" in run:
+                run = run.replace("\r", "").replace("\n", "")
+                blocks.add(span)
+            key = (run.rstrip("="), span[0])
             if key in seen:
                 continue
             seen.add(key)
-            plain = unpacked(run[0])
+            plain = unpacked(run)
             if plain:
                 work.append((plain, None, span, depth + 1))
+    if blocks:  # a line of a wrapped run is no find of its own beside the whole run
+        reach = dict.fromkeys(KINDS, 0)
+        for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
+            if found[start, end, kind] and end <= reach[kind]:
+                del found[start, end, kind]
+            elif (start, end) in blocks:
+                reach[kind] = end
     order = sorted(found.items(), key=lambda x: (x[0][0], KINDS.index(x[0][2]), x[0][1]))
     return [(kind, start, end, depth) for (start, end, kind), depth in order]
 

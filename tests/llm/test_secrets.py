@@ -66,6 +66,28 @@ def test_unprintable_characters_hide_no_secret(mark):
     assert secret_spans(code)[0][0] == "assign"
 
 
+@pytest.mark.parametrize("width", [64, 70, 76])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_code_is_one_run(width, end, pack):
+    for filler in range(60, 140):
+        plain = " ".join(str(i * i) for i in range(filler)) + " token=abcdef123456"
+        code = base64.b64encode(pack(plain.encode())).decode()
+        code = end.join(code[i:i + width] for i in range(0, len(code), width))
+        for after in ("", "\n", " two", "\n-----"):
+            (kind, start, stop, _), = secret_spans(f"one\n{code}{after}")
+            assert (kind, start) == ("assign", 4) and stop == 4 + len(code)
+
+
+def test_codes_on_lines_of_their_own_are_all_found():
+    for secret in (b"token=abcdef123456", b"the token=abcdef123456", b"a token=abcdef123456"):
+        for pack in (bytes, gzip.compress):
+            code = base64.b64encode(pack(secret)).decode().rstrip("=")
+            text = f"{code}\n{code}\nend"
+            covered = {i for _, start, end, _ in secret_spans(text) for i in range(start, end)}
+            assert covered >= set(range(len(code))) | set(range(len(code) + 1, 2 * len(code) + 1))
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
