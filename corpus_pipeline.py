@@ -21,16 +21,19 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that are likelier toxic than not."""
+    """Leave out documents that are likelier toxic than not; those without an id go by their own score."""
     model = fit_toxicity(labelled_documents(spark, tables_dir))
     toxic = score_toxicity(docs, model).filter("toxicity >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(COLUMNS)
+    named = docs.filter("doc_id IS NOT NULL").join(toxic, "doc_id", "left_anti")
+    unnamed = docs.filter("doc_id IS NULL").select(F.struct(*COLUMNS).alias("doc"), "text")
+    return named.select(COLUMNS).union(score_toxicity(unnamed, model, "doc").filter("toxicity < 0.5").select("doc.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id, and all without an id."""
     others = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(COLUMNS)
+    named = docs.filter("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(COLUMNS).union(docs.filter("doc_id IS NULL").select(COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
