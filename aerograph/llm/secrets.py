@@ -112,13 +112,16 @@ def unpacked(run: str) -> str | None:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
         return None
+    whole = True  # else the data may end inside a character
     if compressed(data):
         try:
-            data = zlib.decompressobj(47).decompress(data, LONGEST_UNPACKED)
+            layer = zlib.decompressobj(47)
+            data = layer.decompress(data, LONGEST_UNPACKED)
+            whole = layer.eof
         except zlib.error:
             pass  # plain text can start with the same bytes, such as an x
     try:
-        return data.decode()
+        return codecs.getincrementaldecoder("utf-8")().decode(data, whole)
     except UnicodeDecodeError:
         return None
 

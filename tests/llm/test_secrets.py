@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 import pytest
 
-from aerograph.llm.secrets import find_secrets, redact_secrets, secret_spans
+from aerograph.llm.secrets import LONGEST_UNPACKED, find_secrets, redact_secrets, secret_spans
 
 KEY = "AKIA" + "B2" * 8
 PLAIN = f"x password = 'hunter22' and {KEY} or {'0af' * 9} end"
@@ -88,6 +88,13 @@ def test_codes_on_lines_of_their_own_are_all_found():
             assert covered >= set(range(len(code))) | set(range(len(code) + 1, 2 * len(code) + 1))
 
 
+def test_large_layer_that_stops_inside_a_character():
+    plain = "token=abcdef123456\n" + "é\n\n" * (LONGEST_UNPACKED // 4) + "é" * 9
+    for shift in range(2):
+        code = base64.b64encode(gzip.compress((" " * shift + plain).encode())).decode()
+        assert secret_spans(code) == [("assign", 0, len(code), 1)]
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
