@@ -29,7 +29,7 @@ from aerograph.functions.latest import latest_per_key
 from aerograph.operators.vertices import NodeSpec
 from aerograph.sinks.tables import VERSION_PREFIX, folder_exists, new_version_path
 
-_FOLDER = re.compile(r"/writer=([^/]+)/batch=(\d+)/attempt=")
+_BATCH = re.compile(r"/writer=([^/]+)/batch=(\d+)")
 MANIFEST = "_folded"
 
 
@@ -57,22 +57,42 @@ class GraphStore:
         return sorted(str(st.getPath().toString()) for st in (found or []))
 
     # -- per-batch writes
-    def committed(self, element: str) -> dict[tuple[str, int], str]:
-        """(writer, batch id) -> folder of its first committed attempt, all writers."""
+    def batch_pattern(self, element: str) -> str:
+        """Glob of all batch folders of ``element``, those of later batches included."""
+        return f"{self.root}/{element}/writer=*/batch=*/attempt=*"
+
+    def committed(self, element: str, after: dict[str, int] | None = None) -> dict[tuple[str, int], str]:
+        """(writer, batch id) -> folder of its first committed attempt, all writers.
+
+        With ``after``, a writer's batches up to the one named there are not looked into.
+        """
+        patterns = [self.batch_pattern(element)]
+        if after:
+            batches = [(_BATCH.search(f), f) for f in self._glob(f"{self.root}/{element}/writer=*/batch=*")]
+            patterns = [f"{f}/attempt=*" for m, f in batches if int(m.group(2)) > after.get(m.group(1), -1)]
         chosen: dict[tuple[str, int], str] = {}
-        for marker in self._glob(f"{self.root}/{element}/writer=*/batch=*/attempt=*/_SUCCESS"):
-            folder = marker.rsplit("/", 1)[0]
-            m = _FOLDER.search(folder)
-            chosen.setdefault((m.group(1), int(m.group(2))), folder)
+        for pattern in patterns:
+            for marker in self._glob(f"{pattern}/_SUCCESS"):
+                m = _BATCH.search(marker)
+                chosen.setdefault((m.group(1), int(m.group(2))), marker.rsplit("/", 1)[0])
         return chosen
 
+    def committed_batch(self, element: str, batch_id: int) -> str | None:
+        """Folder of one committed batch of this store's writer, if it is there."""
+        found = self._glob(f"{self.root}/{element}/writer={self.writer}/batch={batch_id:012d}/attempt=*/_SUCCESS")
+        return found[0].rsplit("/", 1)[0] if found else None
+
+    def has_batches(self, element: str) -> bool:
+        """Whether any writer has begun to write ``element``."""
+        return bool(self._glob(f"{self.root}/{element}/writer=*"))
+
     def committed_batches(self, element: str) -> dict[int, str]:
         """batch id -> committed folder, for this store's writer."""
         return {b: f for (w, b), f in self.committed(element).items() if w == self.writer}
 
     def write_batch(self, element: str, batch_id: int, rows: DataFrame, fmt: str = "parquet") -> bool:
         """Write ``rows`` as batch ``batch_id`` of ``element`` unless already committed."""
-        if batch_id in self.committed_batches(element):
+        if self.committed_batch(element, batch_id):
             return False
         target = (f"{self.root}/{element}/writer={self.writer}/batch={batch_id:012d}/"
                   f"attempt={uuid.uuid4().hex}")
@@ -84,11 +104,9 @@ class GraphStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).format(fmt).load(paths)
 
-    def read_batches(self, element: str, schema: StructType, fmt: str = "parquet",
-                     exclude: set[str] | None = None) -> DataFrame:
+    def read_batches(self, element: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
         """All committed batch rows of ``element`` (every writer)."""
-        paths = [f for _, f in sorted(self.committed(element).items()) if f not in (exclude or set())]
-        return self._read(paths, schema, fmt)
+        return self._read([f for _, f in sorted(self.committed(element).items())], schema, fmt)
 
     # -- whole-table versions
     def write_snapshot(self, element: str, rows: DataFrame, folded: dict[str, int] | None = None) -> str:
@@ -116,20 +134,13 @@ class GraphStore:
 
     def unfolded(self, element: str, snapshot: str | None) -> dict[tuple[str, int], str]:
         """Committed batches that came after ``snapshot``.  A writer commits its batches in order."""
-        folded = self._folded(snapshot)
-        return {key: f for key, f in self.committed(element).items() if key[1] > folded.get(key[0], -1)}
-
-    def read_snapshot(self, element: str, schema: StructType) -> DataFrame:
-        """The newest complete snapshot (empty when there is none)."""
-        snap = self.latest_snapshot(element)
-        return self._read([snap] if snap else [], schema)
+        return self.committed(element, self._folded(snapshot))
 
     # -- node tables
-    def node_rows(self, spec: NodeSpec, schema: StructType, exclude: set[str] | None = None) -> DataFrame:
-        """Stored rows of a label that can still win: snapshot + unfolded batches
-        (except the batch folders in ``exclude``)."""
+    def node_rows(self, spec: NodeSpec, schema: StructType | str) -> DataFrame:
+        """Stored rows of a label that can still win: snapshot + unfolded batches."""
         snap = self.latest_snapshot(spec.label)
-        new = [f for _, f in sorted(self.unfolded(spec.label, snap).items()) if f not in (exclude or set())]
+        new = [f for _, f in sorted(self.unfolded(spec.label, snap).items())]
         return self._read(([snap] if snap else []) + new, schema)
 
     def current_nodes(self, spec: NodeSpec, schema: StructType, with_order: bool = False) -> DataFrame:

@@ -5,13 +5,8 @@ The per-batch logic is plain DataFrame code inside ``foreachBatch``:
 * each micro-batch is persisted once and feeds every output;
 * node rows are reduced to the latest per key inside the batch and written
   to the graph store under the batch id (a replayed batch is skipped);
-* IS_MEASUREMENT_OF edges are created incrementally: this batch's
-  measurement keys against all station-info keys, plus station-info keys seen
-  for the first time against all stored measurement keys - so a measurement
-  that arrived before its station-info node is linked when the node appears;
-* REPRESENTS edges depend on node properties (country, iso2), so they are
-  recomputed from the current station-info and city nodes - two small
-  tables, one row per place - and stored as a new snapshot version.
+* edges are derived from the stored nodes, by a query of its own for the station
+  job, within the micro-batch for the others (see ``streaming.linking``).
 
 Every query has its own checkpoint folder.
 """
@@ -24,9 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerograph.functions.joins import stored_side
-from aerograph.operators import cities, edges, stations, vertices
+from aerograph.operators import cities, stations, vertices
 from aerograph.sinks import files
 from aerograph.sinks.graph import GraphStore, keyed_rows
+from aerograph.streaming.linking import (IS_MEASUREMENT_OF, IS_MEASUREMENT_OF_ROW, LINK, REPRESENTS, REPRESENTS_ROW,
+                                         link_measurements, link_nodes, relink_places, stored_keys)
 
 AQ_ROW = T.StructType([
     T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
@@ -42,12 +39,6 @@ CITY_ROW = T.StructType([
     T.StructField("population", T.DoubleType()), T.StructField("latitude", T.FloatType()),
     T.StructField("longitude", T.FloatType()), T.StructField("iso2", T.StringType()),
     T.StructField("arrival_ts", T.TimestampType()), T.StructField("seq", T.LongType())])
-IS_MEASUREMENT_OF_ROW = T.StructType([
-    T.StructField("parameter", T.StringType()), T.StructField("city", T.StringType()),
-    T.StructField("lastUpdated", T.StringType()), T.StructField("dst_city", T.StringType())])
-REPRESENTS_ROW = T.StructType([
-    T.StructField("src_city", T.StringType()), T.StructField("dst_city", T.StringType()),
-    T.StructField("iso2", T.StringType())])
 REJECT_ROW = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
     T.StructField("reason", T.StringType()), T.StructField("value_text", T.StringType())])
@@ -56,10 +47,6 @@ ARCHIVE_ROW = T.StructType([
     T.StructField("city", T.StringType())])
 
 AQ, MEASUREMENT, CITY = "AQCityInfo", "Measurement", "City"
-IS_MEASUREMENT_OF, REPRESENTS = "IS_MEASUREMENT_OF", "REPRESENTS"
-REPRESENTS_RETAINED = "REPRESENTS_RETAINED"
-# Per-batch marker that a whole-graph batch already wrote its REPRESENTS version.
-REPRESENTS_LOG = "REPRESENTS_batches"
 STATION_REJECTS, ARCHIVE = "station_rejects", "archive"
 
 
@@ -86,13 +73,13 @@ def is_measurement_of(store: GraphStore) -> DataFrame:
 
 
 def represents(store: GraphStore) -> DataFrame:
-    """Current REPRESENTS edges (the newest version)."""
-    return store.read_snapshot(REPRESENTS, REPRESENTS_ROW)
+    """Current REPRESENTS edges."""
+    return store.current_nodes(LINK, REPRESENTS_ROW).where(F.col("dst_city").isNotNull())
 
 
 def retained_represents(store: GraphStore) -> DataFrame:
     """Every REPRESENTS edge ever created, even after its nodes changed."""
-    return store.edge_rows(REPRESENTS_RETAINED, REPRESENTS_ROW.fieldNames(), REPRESENTS_ROW)
+    return store.edge_rows(REPRESENTS, LINK.columns, REPRESENTS_ROW).where(F.col("dst_city").isNotNull())
 
 
 def station_rejects(store: GraphStore) -> DataFrame:
@@ -111,10 +98,12 @@ def city_measurements(store: GraphStore) -> DataFrame:
 
 # ---------------------------------------------------------------- per-batch work
 
-def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, archive: bool = False) -> None:
-    """Nodes, rejects and measurement edges of one station micro-batch.
+def write_station_nodes(store: GraphStore, batch: DataFrame, batch_id: int, archive: bool = False,
+                        rejects: bool = True) -> None:
+    """Nodes of one station micro-batch, and its archive records and rejects if wanted.
 
-    The batch is parsed once and kept while its outputs are written.
+    The batch is parsed once and kept while its outputs are written.  Places are
+    stored before their measurements.
     """
     parsed = stations.parse_for_graph(batch).persist()
     try:
@@ -129,40 +118,17 @@ def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int, arch
         # of a few cities skip the rest of the stored measurements.
         store.write_batch(MEASUREMENT, batch_id,
                           m_rows.select(*MEASUREMENT_ROW.fieldNames()).sortWithinPartitions("city"))
-        store.write_batch(STATION_REJECTS, batch_id,
-                          stations.rejects_of_parsed(parsed).select(*REJECT_ROW.fieldNames()))
+        if rejects:
+            store.write_batch(STATION_REJECTS, batch_id,
+                              stations.rejects_of_parsed(parsed).select(*REJECT_ROW.fieldNames()))
     finally:
         parsed.unpersist()
-    link_measurements(store, batch_id)
-
 
-def link_measurements(store: GraphStore, batch_id: int) -> None:
-    """IS_MEASUREMENT_OF edges created by batch ``batch_id`` (from stored rows).
 
-    This batch's measurements are linked to every stored station-info node;
-    station-info cities seen for the first time are linked to the
-    measurements stored by other batches.
-    """
-    if batch_id in store.committed_batches(IS_MEASUREMENT_OF):
-        return
-    spark = store.spark
-    meas_folder = store.committed_batches(MEASUREMENT).get(batch_id)
-    this_meas = (spark.read.schema(MEASUREMENT_ROW).parquet(meas_folder)
-                 if meas_folder else spark.createDataFrame([], MEASUREMENT_ROW))
-    all_aq = store.node_rows(vertices.AQ_CITY, AQ_ROW).select("city").distinct()
-    created = edges.is_measurement_of_edges(this_meas, all_aq)
-
-    aq_folder = store.committed_batches(AQ).get(batch_id)
-    other_meas = (any(f != meas_folder for f in store.committed(MEASUREMENT).values())
-                  or store.latest_snapshot(MEASUREMENT) is not None)
-    if aq_folder is not None and other_meas:
-        this_aq = spark.read.schema(AQ_ROW).parquet(aq_folder).select("city")
-        others = store.node_rows(vertices.AQ_CITY, AQ_ROW, exclude={aq_folder}).select("city")
-        first_seen = this_aq.join(others, "city", "left_anti")
-        if not first_seen.isEmpty():
-            older = store.node_rows(vertices.MEASUREMENT, MEASUREMENT_ROW, exclude={meas_folder} if meas_folder else None)
-            created = created.unionByName(edges.is_measurement_of_edges(older, first_seen))
-    store.write_batch(IS_MEASUREMENT_OF, batch_id, created.distinct())
+def write_station_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None:
+    """Nodes, rejects and measurement edges of one station micro-batch."""
+    write_station_nodes(store, batch, batch_id)
+    link_measurements(store, stored_keys(store, batch_id), batch_id)
 
 
 def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None:
@@ -172,27 +138,6 @@ def write_city_batch(store: GraphStore, batch: DataFrame, batch_id: int) -> None
     store.write_batch(CITY, batch_id, rows.select(*CITY_ROW.fieldNames()))
 
 
-def relink_represents(store: GraphStore, batch_id: int, retain: bool = False) -> None:
-    """Recompute REPRESENTS from current nodes; optionally keep a never-removing log.
-
-    A new version is written only when the edge set changed, so a long run
-    adds versions only as places appear or change country.
-    """
-    current = edges.represents_edges(aq_nodes(store), city_nodes(store)).persist()
-    try:
-        previous = represents(store) if store.latest_snapshot(REPRESENTS) else None
-        changed = (previous is None or not current.exceptAll(previous).isEmpty()
-                   or not previous.exceptAll(current).isEmpty())
-        if changed and retain:
-            # Before the new version: a crash in between repeats both, and loses no edge.
-            kept = retained_represents(store)
-            store.write_batch(REPRESENTS_RETAINED, batch_id, current.subtract(kept))
-        if changed:
-            store.write_snapshot(REPRESENTS, current)
-    finally:
-        current.unpersist()
-
-
 # Station-info and city labels are folded into a snapshot every this many
 # micro-batches, so per-batch reads of them stay bounded.
 COMPACT_EVERY = 50
@@ -201,47 +146,41 @@ COMPACT_EVERY = 50
 def compact_places(store: GraphStore, batch_id: int, labels: list, every: int = COMPACT_EVERY) -> None:
     """Fold small per-place labels periodically.
 
-    Only the query that writes a label folds it, so a batch is never folded
-    before its measurements are linked.  The measurement label is compacted by
-    a separate scheduled job.
+    The measurement label is compacted by a separate scheduled job.
     """
     if every and batch_id > 0 and batch_id % every == 0:
         for spec, schema in labels:
             store.compact(spec, schema)
 
 
-def station_batch_writer(store: GraphStore, archive: bool = False, relink: bool = True):
-    """``foreachBatch`` writer of the station job."""
+def station_node_writer(store: GraphStore):
+    """``foreachBatch`` writer of the station job's nodes."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_station_batch(store, batch, batch_id, archive)
-        if relink:
-            relink_represents(store, batch_id)
+        write_station_nodes(store, batch, batch_id, rejects=False)
         compact_places(store, batch_id, [(vertices.AQ_CITY, AQ_ROW)])
     return write
 
 
-def city_batch_writer(store: GraphStore, retain: bool = False):
+def city_batch_writer(store: GraphStore):
     """``foreachBatch`` writer of the city job."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_city_batch(store, batch, batch_id)
-        relink_represents(store, batch_id, retain)
+        relink_places(store, stored_keys(store, batch_id), batch_id)
         compact_places(store, batch_id, [(vertices.CITY, CITY_ROW)])
     return write
 
 
-def fanout_batch_writer(store: GraphStore, retain: bool = False):
+def fanout_batch_writer(store: GraphStore):
     """One writer for both topics: archive, three node tables, two edge tables."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            station_part = batch.where(F.col("topic") == "station").drop("topic")
-            city_part = batch.where(F.col("topic") == "city").drop("topic")
-            write_station_batch(store, station_part, batch_id, archive=True)
-            write_city_batch(store, city_part, batch_id)
-            relink_represents(store, batch_id, retain)
-            compact_places(store, batch_id, [(vertices.AQ_CITY, AQ_ROW), (vertices.CITY, CITY_ROW)])
+            write_station_nodes(store, batch.where(F.col("topic") == "station").drop("topic"), batch_id, archive=True)
+            write_city_batch(store, batch.where(F.col("topic") == "city").drop("topic"), batch_id)
         finally:
             batch.unpersist()
+        link_nodes(store, stored_keys(store, batch_id), batch_id)
+        compact_places(store, batch_id, [(vertices.AQ_CITY, AQ_ROW), (vertices.CITY, CITY_ROW), (LINK, REPRESENTS_ROW)])
     return write
 
 
@@ -253,34 +192,41 @@ def _start(writer, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
 
 def start_station_ingest(stream: DataFrame, store: GraphStore, archive_uri: str, checkpoints: str,
                          trigger: dict | None = None) -> list[StreamingQuery]:
-    """Station job: JSON archive (file sink) and graph writes, one checkpoint each."""
+    """Station job: JSON archive (file sink), nodes and rejects, one checkpoint each.
+
+    ``linking.start_linking`` adds the edges: beside these queries if they run
+    on, after them if they only drain what is there.
+    """
     trigger = trigger or {"processingTime": "10 seconds"}
     archive = files.archive_stream(stations.station_info(stream), archive_uri, f"{checkpoints}/archive", trigger)
     store = store.for_writer("station")
-    graph_q = _start(stream.writeStream.foreachBatch(station_batch_writer(store)),
-                     f"{checkpoints}/graph", trigger, f"station-graph-{id(store)}")
-    return [archive, graph_q]
+
+    def write_rejects(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(STATION_REJECTS, batch_id, stations.station_message_rejects(batch).select(*REJECT_ROW.fieldNames()))
+
+    rejects = _start(stream.writeStream.foreachBatch(write_rejects), f"{checkpoints}/rejects", trigger, f"station-rejects-{id(store)}")
+    nodes = _start(stream.writeStream.foreachBatch(station_node_writer(store)), f"{checkpoints}/nodes", trigger,
+                   f"station-nodes-{id(store)}")
+    return [archive, rejects, nodes]
 
 
 def start_city_ingest(stream: DataFrame, store: GraphStore, checkpoint: str,
-                      trigger: dict | None = None, retain: bool = False) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """City job: city nodes and REPRESENTS edges, its own checkpoint."""
     trigger = trigger or {"processingTime": "10 seconds"}
     store = store.for_writer("city")
-    return _start(stream.writeStream.foreachBatch(city_batch_writer(store, retain)), checkpoint, trigger,
-                  f"city-graph-{id(store)}")
+    return _start(stream.writeStream.foreachBatch(city_batch_writer(store)), checkpoint, trigger, f"city-graph-{id(store)}")
 
 
 def start_fanout(station_stream: DataFrame, city_stream: DataFrame, store: GraphStore, checkpoint: str,
-                 trigger: dict | None = None, retain: bool = False) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Both topics in one query: each topic is read once per micro-batch for
     all outputs, and a failure in any output stops the whole application."""
     both = (station_stream.withColumn("topic", F.lit("station"))
             .unionByName(city_stream.withColumn("topic", F.lit("city"))))
     trigger = trigger or {"processingTime": "10 seconds"}
     store = store.for_writer("fanout")
-    return _start(both.writeStream.foreachBatch(fanout_batch_writer(store, retain)), checkpoint, trigger,
-                  f"fanout-{id(store)}")
+    return _start(both.writeStream.foreachBatch(fanout_batch_writer(store)), checkpoint, trigger, f"fanout-{id(store)}")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -31,7 +31,7 @@ from aerograph.sources import tables
 from aerograph.sources.files import json_scan
 from aerograph.sources.topics import folder_stream, topic_stream
 from aerograph.sql import GRAPH, READING_INSTANT, READING_ROWS, with_ctes
-from aerograph.streaming import ingest, stateful
+from aerograph.streaming import ingest, linking, stateful
 
 DRAIN = {"availableNow": True}
 
@@ -133,6 +133,7 @@ def station_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None
     qs = ingest.start_station_ingest(_stream(spark, tables_dir, tables.STATION_MESSAGES, max_files), store,
                                      f"{root}/archive", f"{root}/checkpoints", DRAIN)
     ingest.await_all(qs)
+    ingest.await_all([linking.start_linking(store, f"{root}/checkpoints/links", DRAIN)])
     return store
 
 
@@ -164,13 +165,13 @@ def city_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.city_nodes(store)
 
 
-def fanout(spark: SparkSession, tables_dir: str, retain: bool = False) -> GraphStore:
+def fanout(spark: SparkSession, tables_dir: str) -> GraphStore:
     """Drain both topics through the fan-out job; return the graph store."""
     root = work_dir(spark, "fanout")
     store = GraphStore(spark, f"{root}/graph")
     q = ingest.start_fanout(_stream(spark, tables_dir, tables.STATION_MESSAGES),
                             _stream(spark, tables_dir, tables.CITY_MESSAGES), store,
-                            f"{root}/checkpoints/fanout", DRAIN, retain)
+                            f"{root}/checkpoints/fanout", DRAIN)
     ingest.await_all([q])
     return store
 
@@ -187,7 +188,7 @@ def incremental_linking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retained_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every REPRESENTS edge ever created, kept after nodes change."""
-    return ingest.retained_represents(fanout(spark, tables_dir, retain=True))
+    return ingest.retained_represents(fanout(spark, tables_dir))
 
 
 def vertex_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,20 +211,15 @@ def graph_sink(store: GraphStore, g: graph_plan.Graph, batch_id: int) -> None:
     Edges are derived from the node rows as stored, so the source topics are
     not parsed again for them.
     """
-    order_cols = {"arrival_ts": F.lit(None).cast("timestamp"), "seq": F.lit(None).cast("long"),
-                  "pos": F.lit(None).cast("int")}
-
     def with_order(df: DataFrame, schema) -> DataFrame:
-        return df.select(*[F.col(c) if c in df.columns else order_cols[c].alias(c) for c in schema.fieldNames()])
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
     store.write_batch(ingest.AQ, batch_id, with_order(g.aq_nodes, ingest.AQ_ROW))
     store.write_batch(ingest.MEASUREMENT, batch_id, with_order(g.measurement_nodes, ingest.MEASUREMENT_ROW))
     store.write_batch(ingest.CITY, batch_id, with_order(g.city_nodes, ingest.CITY_ROW))
     stored = graph_plan.Graph(ingest.aq_nodes(store), ingest.measurement_nodes(store), ingest.city_nodes(store))
     store.write_batch(ingest.IS_MEASUREMENT_OF, batch_id, stored.is_measurement_of)
-    if batch_id not in store.committed_batches(ingest.REPRESENTS_LOG):
-        store.write_snapshot(ingest.REPRESENTS, stored.represents)
-        store.write_batch(ingest.REPRESENTS_LOG, batch_id, stored.represents)
+    store.write_batch(ingest.REPRESENTS, batch_id, with_order(stored.represents, linking.REPRESENTS_ROW))
 
 
 def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from aerograph.session import work_dir
 from aerograph.sinks.graph import GraphStore
 from aerograph.sources import tables
 from aerograph.sources.topics import folder_stream
-from aerograph.streaming import ingest, stateful
+from aerograph.streaming import ingest, linking, stateful
 
 DRAIN = {"availableNow": True}
 
@@ -246,7 +246,51 @@ def test_retained_edges_outlive_a_change_of_country(spark):
     for i, country in enumerate(["IT", "IT", "FR"]):
         ingest.write_station_batch(store, topic_rows(spark, [station("Rome", country, "R")], start_seq=i), i)
         ingest.write_city_batch(store, topic_rows(spark, [city("Rome", "IT")], start_seq=i), i)
-        ingest.relink_represents(store, i, retain=True)
-    assert ingest.represents(store).count() == 0
+        linking.relink_places(store, linking.stored_keys(store, i), i)
+        assert ingest.represents(store).count() == (country == "IT")
     assert [tuple(r) for r in ingest.retained_represents(store).collect()] == [("Rome", "Rome", "IT")]
-    assert store.read_batches(ingest.REPRESENTS_RETAINED, ingest.REPRESENTS_ROW).count() == 1
+
+
+def test_only_touched_cities_are_linked_anew(spark):
+    from tests.helpers import city, station, topic_rows
+    store = GraphStore(spark, f"{work_dir(spark, 'test-touched')}/graph")
+    places, records = [], []
+    steps = [([("Rome", "IT"), ("Bern", "CH"), ("Lyon", "FR")], []), ([], [("Rome", "IT"), ("Bern", "DE")]),
+             ([("Oslo", "NO")], [("Bern", "CH")]), ([("Rome", "FR")], [("Lyon", "FR")]), ([("Rome", "IT")], [("Rome", "IT")])]
+    for i, (new_places, new_records) in enumerate(steps):
+        places += [(name, code, 10 * i + k) for k, (name, code) in enumerate(new_places)]
+        records += [(name, code, 10 * i + k) for k, (name, code) in enumerate(new_records)]
+        ingest.write_station_nodes(store, topic_rows(spark, [station(*p, "L") for p in new_places], start_seq=10 * i), i)
+        ingest.write_city_batch(store, topic_rows(spark, [city(*r) for r in new_records], start_seq=10 * i), i)
+        linking.link_nodes(store, linking.stored_keys(store, i), i)
+        touched = store.spark.read.parquet(store.committed_batch(linking.REPRESENTS, i))
+        assert {r.src_city for r in touched.collect()} <= {name for name, _ in new_places + new_records}
+        latest = {name: code for name, code, _ in places}, {name: code for name, code, _ in records}
+        want = {(name, name, code) for name, code in latest[0].items() if latest[1].get(name) == code}
+        assert {tuple(r) for r in ingest.represents(store).collect()} == want
+        if i == 2:
+            store.compact(linking.LINK, linking.REPRESENTS_ROW)
+
+
+@pytest.mark.parametrize("stopped", ["nodes", "rejects", "links"])
+def test_each_output_resumes_by_itself(spark, small, stopped):
+    """One output misses the first half of the topic's files, as if it had been down; nothing is lost."""
+    stations_df, cities_df = small
+    root = work_dir(spark, f"test-{stopped}-down")
+    store = GraphStore(spark, f"{root}/graph")
+    ingest.write_city_batch(store.for_writer("city"), cities_df, 0)
+    for half in (0, 1):
+        land(stations_df.where(f"seq % 2 = {half}"), f"{root}/topic", 2)
+        queries = dict(zip(("archive", "rejects", "nodes"), ingest.start_station_ingest(
+            folder_stream(spark, f"{root}/topic", 1), store, f"{root}/archive", f"{root}/checkpoints", DRAIN)))
+        if not half and stopped in queries:
+            queries.pop(stopped).stop()
+        ingest.await_all(list(queries.values()))
+        if half or stopped != "links":
+            ingest.await_all([linking.start_linking(store, f"{root}/checkpoints/links", DRAIN, max_files=3)])
+    g = graph.build_graph(stations_df, cities_df)
+    assert same(ingest.measurement_nodes(store), g.measurement_nodes)
+    assert same(ingest.is_measurement_of(store), g.is_measurement_of)
+    assert same(ingest.represents(store), g.represents)
+    from aerograph.operators.stations import station_message_rejects
+    assert same(ingest.station_rejects(store), station_message_rejects(stations_df).select(*ingest.REJECT_ROW.fieldNames()))
