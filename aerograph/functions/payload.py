@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,7 +24,7 @@ def parse_payload(value: Column | str, schema: StructType) -> Column:
     text, mark = payload_text(value), "_broken"
     parsed = F.from_json(text, StructType([*schema.fields, StructField(mark, StringType())]),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": mark})
-    whole = F.transform(F.array(parsed), lambda m: F.when(m[mark].isNull() | F.try_parse_json(text).isNotNull(), m.dropFields(mark)))
+    whole = F.transform(F.array(parsed), lambda m: F.when(m[mark].isNull() | json_variant(text).isNotNull(), m.dropFields(mark)))
     return whole[0]
 
 
@@ -40,7 +40,12 @@ def parse_once(df, value: str, schema: StructType, keep: list[str], alias: str =
 
 
 def json_variant(text: Column | str) -> Column:
-    """JSON text as a VARIANT, NULL when the text is not valid JSON."""
+    """JSON text as a VARIANT, NULL when the text is not valid JSON.
+
+    An object may repeat a member, whose last value then counts.  Spark takes such
+    text only if the session says so while a query is analysed, so that is set here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     col = F.col(text) if isinstance(text, str) else text
     return F.try_parse_json(col)
 
