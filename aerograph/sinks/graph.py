@@ -184,31 +184,3 @@ def keyed_rows(rows: DataFrame, spec: NodeSpec) -> DataFrame:
     """Rows of one batch reduced to the latest per key, ordering kept."""
     values = list(spec.values) + list(spec.order)
     return latest_per_key(rows, spec.keys, values, spec.order)
-
-
-def export_nodes(nodes: DataFrame, label: str, keys: Sequence[str], options: dict[str, str],
-                 data_source: str = "org.neo4j.spark.DataSource") -> None:
-    """Export a node table to a graph database through its Spark connector.
-
-    Connection, credentials and save mode are passed in ``options`` by the
-    caller (from configuration, never from code).  Needs the connector on the
-    classpath.
-    """
-    (nodes.write.format(data_source).mode("overwrite")
-     .options(**options).option("labels", label).option("node.keys", ",".join(keys)).save())
-
-
-def export_relationships(edges: DataFrame, kind: str, source: tuple[str, dict[str, str]], target: tuple[str, dict[str, str]],
-                         options: dict[str, str], data_source: str = "org.neo4j.spark.DataSource") -> None:
-    """Export an edge table as relationships of type ``kind`` between exported nodes.
-
-    ``source`` and ``target`` are a node label and its key, as edge column ->
-    node property.  Nodes are only matched, and a relationship that exists is
-    kept as it is, so a repeated export adds nothing.
-    """
-    ends = {}
-    for end, (label, keys) in (("source", source), ("target", target)):
-        ends |= {f"relationship.{end}.labels": f":{label}", f"relationship.{end}.save.mode": "Match",
-                 f"relationship.{end}.node.keys": ",".join(f"{column}:{name}" for column, name in keys.items())}
-    (edges.write.format(data_source).mode("overwrite").options(**options).options(**ends)
-     .option("relationship", kind).option("relationship.save.strategy", "keys").save())

@@ -26,6 +26,7 @@ from aerograph.plans.reports import station_registry
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
 from aerograph.sinks.graph import GraphStore
+from aerograph.sinks.property_graph import Target, export_nodes, export_relationships, read_relationships
 from aerograph.sinks.tables import read_latest, write_version
 from aerograph.sources import tables
 from aerograph.sources.files import json_scan
@@ -234,28 +235,48 @@ def graph_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "REPRESENTS": ingest.represents(store)})
 
 
-def relationships(store: GraphStore) -> DataFrame:
-    """Both edge types of a stored graph in one table, with the labels and keys of their ends."""
-    text = lambda value, name: F.lit(value).cast("string").alias(name)
-    of_city = ingest.is_measurement_of(store).select(
-        text(ingest.IS_MEASUREMENT_OF, "rel_type"), text(ingest.MEASUREMENT, "src_label"), F.col("city").alias("src_city"),
-        "parameter", "lastUpdated", text(ingest.AQ, "dst_label"), "dst_city")
-    represents = ingest.represents(store).select(
-        text(ingest.REPRESENTS, "rel_type"), text(ingest.AQ, "src_label"), "src_city", text(None, "parameter"),
-        text(None, "lastUpdated"), text(ingest.CITY, "dst_label"), "dst_city")
-    return of_city.unionByName(represents)
+#: Both relationship types: columns, then label and keys (edge column -> node property) of either end.
+RELATIONSHIPS = {
+    ingest.IS_MEASUREMENT_OF: ("city string, parameter string, lastUpdated string, dst_city string",
+                               (ingest.MEASUREMENT, {"parameter": "parameter", "city": "city", "lastUpdated": "lastUpdated"}),
+                               (ingest.AQ, {"dst_city": "city"})),
+    ingest.REPRESENTS: ("src_city string, dst_city string", (ingest.AQ, {"src_city": "city"}), (ingest.CITY, {"dst_city": "city"})),
+}
+
+
+def export_graph(g: graph_plan.Graph, target: Target) -> None:
+    """Send the three node tables, then both relationship types; a repeated export adds nothing."""
+    export_nodes(g.aq_nodes, ingest.AQ, ["city"], target)
+    export_nodes(g.measurement_nodes, ingest.MEASUREMENT, ["parameter", "city", "lastUpdated"], target)
+    export_nodes(g.city_nodes, ingest.CITY, ["city"], target)
+    for kind, edges in ((ingest.IS_MEASUREMENT_OF, g.is_measurement_of), (ingest.REPRESENTS, g.represents)):
+        columns, *ends = RELATIONSHIPS[kind]
+        export_relationships(edges.select(*[c.split()[0] for c in columns.split(", ")]), kind, *ends, target)
+
+
+def exported_relationships(spark: SparkSession, target: Target) -> DataFrame:
+    """Both relationship types read back from the target, with the labels and keys of their ends."""
+    def one(kind: str) -> DataFrame:
+        columns, source, end = RELATIONSHIPS[kind]
+        rows = read_relationships(spark, columns, kind, source, end, target)
+        value = lambda name: F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name)
+        return rows.select(F.lit(kind).alias("rel_type"), F.lit(source[0]).alias("src_label"),
+                           F.col("src_city" if "src_city" in rows.columns else "city").alias("src_city"), value("parameter"),
+                           value("lastUpdated"), F.lit(end[0]).alias("dst_label"), "dst_city")
+
+    return one(ingest.IS_MEASUREMENT_OF).unionByName(one(ingest.REPRESENTS))
 
 
 def graph_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole graph exported to a folder store; its relationships read back.
+    """The whole graph exported to the configured graph database, else to a folder; its relationships read back.
 
-    ``sinks.graph.export_nodes`` and ``export_relationships`` send the same
-    tables to a graph database.
+    The settings ``spark.aerograph.graph.url``, ``.user`` and ``.password`` name the database.
     """
-    store = GraphStore(spark, f"{work_dir(spark, 'graph-export')}/graph")
-    graph_sink(store, graph_plan.build_graph(tables.station_messages(spark, tables_dir),
-                                             tables.city_messages(spark, tables_dir)), 0)
-    return relationships(store)
+    root = work_dir(spark, "graph-export")
+    stored = graph_batch_rebuild(tables.station_messages(spark, tables_dir), tables.city_messages(spark, tables_dir), f"{root}/tables")
+    target = Target.configured(spark, f"{root}/graph")
+    export_graph(stored, target)
+    return exported_relationships(spark, target)
 
 
 def station_hourly_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
