@@ -2,11 +2,13 @@
 
 Each text starts a worklist.  Every layer taken from it is searched for
 secrets, and the runs in it that decode - percent signs, ``\\u`` and ``\\x``
-escapes, base64, gzip and zlib data - go onto the list as new layers, until none
-is left.  A run is decoded once for each place in the original text, so every
-copy of a secret is found, and the list ends even where decoding runs in a
-circle.  Each layer remembers which characters of the original text its own
-characters come from.
+escapes, base64, gzip and zlib data - are new layers, until none is left.  They
+are unfolded one at a time, the latest first, and compressed ones in pieces, so
+memory holds one piece per level of nesting, however much a text unfolds to.  A
+run is decoded once for each place in the original text, so every copy of a
+secret is found, and the list ends even where decoding runs in a circle.  Each
+layer remembers which characters of the original text its own characters come
+from.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from __future__ import annotations
 import base64
 import binascii
 import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,7 +35,11 @@ SHORTEST_VALUE = 6
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2}|={1,2})")
-LONGEST_UNPACKED = 1 << 24  # bytes that one compressed run may unfold to, against decompression bombs
+PACKED = re.compile(r"(?:(?<=[+/])|^)(?:H4sI|eAE|eF4|eJw|eNo)")  # how gzip and zlib data start in base64
+READABLE = re.compile(rb"[\t\r\n\x20-\x7e]{12,}")  # no secret and no encoded run is shorter
+PIECE = 1 << 22  # bytes of compressed data unfolded at a time
+BETWEEN = ",;()[]{}<>!?|\t"  # characters that lie in no secret and in no encoded run
+OVERLAP = 1 << 12
 
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
@@ -46,7 +54,7 @@ def matches(text: str) -> list[tuple[int, int, str]]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
-def unescaped(text: str) -> tuple[str, list[int]] | None:
+def unescaped(text: str) -> tuple[str, np.ndarray] | None:
     """``text`` without one level of escapes, and the start in ``text`` of each character of it.
 
     Percent signs that spell no valid UTF-8 stay; None if nothing decodes.
@@ -58,16 +66,14 @@ def unescaped(text: str) -> tuple[str, list[int]] | None:
         except UnicodeDecodeError:
             continue
         out += [text[at:code.start()], plain]
-        origin.extend(range(at, code.start()))
-        place = code.start()
-        for c in plain:
-            origin.append(place)
-            place += 3 * len(c.encode()) if code[1] else 0
+        origin.append(np.arange(at, code.start(), dtype=np.int32))
+        bytes_before = np.cumsum([0, *(len(c.encode()) for c in plain[:-1])]) if code[1] else np.zeros(1, np.int32)
+        origin.append((code.start() + 3 * bytes_before).astype(np.int32))
         at = code.end()
     if not at:
         return None
-    origin.extend(range(at, len(text)))
-    return "".join(out) + text[at:], origin
+    origin.append(np.arange(at, len(text), dtype=np.int32))
+    return "".join(out) + text[at:], np.concatenate(origin)
 
 
 def opens_text(line: str) -> bool:
@@ -105,25 +111,65 @@ def compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"
 
 
-def unpacked(run: str) -> str | None:
-    """The text in a base64 run, unfolded if it is compressed; None if its bytes are no UTF-8."""
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return None
-    whole = True  # else the data may end inside a character
-    if compressed(data):
+def unfolded(data: bytes) -> Iterator[str]:
+    """The text of gzip or zlib data, in pieces that cut no secret and no encoded run.
+
+    Should 16 MiB of it hold none of the characters of ``BETWEEN``, the pieces
+    overlap instead.  Damaged data give what can be read of them.
+    """
+    decode, text = codecs.getincrementaldecoder("utf-8")("replace").decode, ""
+    layer = zlib.decompressobj(47)
+    while data:
         try:
-            layer = zlib.decompressobj(47)
-            data = layer.decompress(data, LONGEST_UNPACKED)
-            whole = layer.eof
+            text += decode(layer.decompress(data, PIECE))
         except zlib.error:
-            pass  # plain text can start with the same bytes, such as an x
-    try:
-        return codecs.getincrementaldecoder("utf-8")().decode(data, whole)
-    except UnicodeDecodeError:
-        return None
+            break
+        data = layer.unconsumed_tail
+        if layer.eof:  # another part may follow
+            data, layer = layer.unused_data, zlib.decompressobj(47)
+        if len(text) >= PIECE:
+            cut = max(text.rfind(c) for c in BETWEEN)
+            if cut > 0:
+                yield text[:cut]
+                text = text[cut:]
+            elif len(text) >= 4 * PIECE:
+                yield text
+                text = text[-OVERLAP:]
+    if text:
+        yield text
+
+
+def contents(run: str, aligned: bool) -> Iterator[str]:
+    """The texts that a base64 run may hold, unfolded if they are compressed.
+
+    Letters, slashes and dashes before the code, as in a path or a name, look like
+    a part of it.  So it is also read from behind each of them, which comes down to
+    four ways of grouping its characters.  An ``aligned`` run is known to start with
+    the code and to hold UTF-8.
+    """
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    if aligned and len(run) % 4 == 1:  # no code ends like this, so the last line is none of it
+        return
+
+    def decoded(start: int) -> bytes:
+        code = run[start:]
+        return base64.b64decode(code[:-1] if len(code) % 4 == 1 else code + "=" * (-len(code) % 4))
+
+    for start in PACKED.finditer(run):
+        yield from unfolded(decoded(start.start()))
+    starts = {0}
+    for sign in re.finditer(r"[+/]", "" if aligned else run):
+        starts.add(sign.end() % 4)
+        if len(starts) == 4:
+            break
+    for start in sorted(starts):
+        data = decoded(start)
+        try:
+            text = data.decode()
+        except UnicodeDecodeError:
+            text = data.decode("utf-8", "replace") if not aligned and READABLE.search(data) else ""
+        if text:
+            yield text
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -133,37 +179,45 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     plainly; a deeper secret takes the span of the encoded characters it lies in.
     """
     found: dict[tuple[int, int, str], int] = {}
-    # A layer is its text and either each character's start in the original or one span for all.
-    work: list[tuple[str, list[int] | None, tuple[int, int], int]] = [(text or "", None, (0, len(text or "")), 0)]
-    seen: set[tuple[str, int]] = set()  # encoded runs and where they start in the original
+    seen: set[tuple[bytes, int]] = set()  # encoded runs and where they start in the original
     blocks: set[tuple[int, int]] = set()  # spans of wrapped runs
-    while work:
-        layer, origin, whole, depth = work.pop()
 
+    def searched(layer: str, origin: np.ndarray | None, whole: tuple[int, int], depth: int) -> Iterator[tuple]:
+        """Note the secrets of a layer and give the layers within it.
+
+        A layer has either each character's start in the original or one span for all.
+        """
         def spot(a: int, b: int) -> tuple[int, int]:
             if not depth:
                 return a, b
-            return (origin[a], origin[b] if b < len(origin) else whole[1]) if origin else whole
+            return (int(origin[a]), int(origin[b]) if b < len(origin) else whole[1]) if origin is not None else whole
 
         for start, end, kind in matches(layer):
             found.setdefault((*spot(start, end), kind), depth)
         if "%" in layer or "\\" in layer:
             plain = unescaped(layer)
             if plain:
-                places = [spot(i, i + 1)[0] for i in plain[1]] if origin or not depth else None
-                work.append((plain[0], places, whole, depth + 1))
+                places = plain[1] if not depth else None if origin is None else origin[plain[1]]
+                yield plain[0], places, whole, depth + 1
         for start, end in encoded_runs(layer):
             span, run = spot(start, end), layer[start:end]
-            if "\n" in run:
+            wrapped = "\n" in run
+            if wrapped:
                 run = run.replace("\r", "").replace("\n", "")
                 blocks.add(span)
-            key = (run.rstrip("="), span[0])
-            if key in seen:
-                continue
-            seen.add(key)
-            plain = unpacked(run)
-            if plain:
-                work.append((plain, None, span, depth + 1))
+            key = (hashlib.blake2b(run.rstrip("=").encode(), digest_size=16).digest(), span[0])
+            if key not in seen:
+                seen.add(key)
+                for plain in contents(run, wrapped):
+                    yield plain, None, span, depth + 1
+
+    work = [searched(text or "", None, (0, len(text or "")), 0)]
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        else:
+            work.append(searched(*layer))
     if blocks:  # a line of a wrapped run is no find of its own beside the whole run
         reach = dict.fromkeys(KINDS, 0)
         for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import gzip
 import re
+import subprocess
+import sys
 from urllib.parse import quote
 
 import pytest
 
-from aerograph.llm.secrets import LONGEST_UNPACKED, find_secrets, redact_secrets, secret_spans
+from aerograph.llm.secrets import PIECE, find_secrets, redact_secrets, secret_spans
 
 KEY = "AKIA" + "B2" * 8
 PLAIN = f"x password = 'hunter22' and {KEY} or {'0af' * 9} end"
@@ -89,12 +91,46 @@ def test_codes_on_lines_of_their_own_are_all_found():
 
 
 def test_large_layer_that_stops_inside_a_character():
-    plain = "token=abcdef123456\n" + "é\n\n" * (LONGEST_UNPACKED // 4) + "é" * 9
+    plain = "token=abcdef123456\n" + "é\n\n" * PIECE + "é" * 9
     for shift in range(2):
         code = base64.b64encode(gzip.compress((" " * shift + plain).encode())).decode()
         assert secret_spans(code) == [("assign", 0, len(code), 1)]
 
 
+@pytest.mark.parametrize("before", ["https://example.org/cb/", "id_", "a/", "ab/", "abc/", "x-", "x-y-", "a/b_c-"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_code_behind_a_path_or_name_is_found(before, pack):
+    code = base64.b64encode(pack(b"the password=hunter2222")).decode()
+    text = f"see {before}{code} there"
+    (kind, start, end, _), = secret_spans(text)
+    assert kind == "assign" and start <= 4 + len(before) and end == len(text) - len(" there")
+
+
+@pytest.mark.parametrize("filler", ["word (and) more\n", "word and more\n", "0123456789-"])
+def test_secret_far_behind_in_compressed_data(filler):
+    plain = filler * (5 * PIECE // len(filler)) + " token=abcdef123456 "
+    code = base64.b64encode(gzip.compress(plain.encode()) + gzip.compress(b"password=hunter2222")).decode()
+    # Such uniform data have long runs of hex digits in their code too.
+    assert [span for span in secret_spans(f"a {code} b") if span[0] == "assign"] == [("assign", 2, 2 + len(code), 1)]
+
+
+MANY_RUNS = """
+import base64, gzip, resource
+from aerograph.llm.secrets import secret_spans
+runs = [base64.b64encode(gzip.compress((f"{i} filler, " * 300_000 + "token=abcdef123456").encode())).decode() for i in range(20)]
+text = " ".join(f"{runs[i % 20]}" for i in range(40)) + " 100%25 "
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+found = [span for span in secret_spans(text) if span[0] == 'assign']
+print(len(found), (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+
+
+def test_many_packed_runs_take_little_memory():
+    done = subprocess.run([sys.executable, "-c", MANY_RUNS], capture_output=True, text=True, check=True)
+    found, megabytes = map(int, done.stdout.split())
+    assert found == 40 and megabytes < 200
+
+
 def test_escapes_map_to_their_characters():
     text = "é passw%6Frd=%61bcdefg tail"
     (kind, start, end, depth), = secret_spans(text)
