@@ -106,7 +106,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])],
                                              ["lang", "bucket", "n"])
 
-    counts = (rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).coalesce(16)
+    counts = (rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
               .mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
               .toPandas())
     names = sorted(counts["lang"].unique())

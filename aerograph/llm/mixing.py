@@ -10,6 +10,7 @@ budget.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -50,19 +51,18 @@ def leaf_budgets(tokens: dict[tuple[str, str, str], int], targets: Targets, budg
     """Token budget of each (domain, language, source) from the tokens it has."""
     weights = [targets.domain, targets.lang, targets.source]
 
-    def room(prefix: tuple, depth: int) -> dict[str, float]:
-        """What each child can give; a weight of 0 below a node leaves no room there."""
-        found: dict[str, float] = {}
-        for leaf, n in tokens.items():
-            if leaf[:depth] == prefix and all(weights[d].get(leaf[d], 1.0) > 0 for d in range(depth, 3)):
-                found[leaf[depth]] = found.get(leaf[depth], 0.0) + n * epochs
-        return found
+    rooms: dict[tuple, dict[str, float]] = defaultdict(dict)  # what each child of a node can give
+    for leaf, n in tokens.items():
+        for depth in (2, 1, 0):
+            if weights[depth].get(leaf[depth], 1.0) <= 0:  # a weight of 0 leaves no room here nor above
+                break
+            rooms[leaf[:depth]][leaf[depth]] = rooms[leaf[:depth]].get(leaf[depth], 0.0) + n * epochs
 
     def spread(prefix: tuple, amount: float) -> dict:
         depth = len(prefix)
         if depth == 3:
             return {prefix: amount}
-        shared = share_budget(amount, room(prefix, depth), weights[depth])
+        shared = share_budget(amount, rooms[prefix], weights[depth])
         return {leaf: n for name, own in shared.items() for leaf, n in spread((*prefix, name), own).items()}
 
     return spread((), budget)
@@ -76,7 +76,9 @@ def mix_sources(docs: DataFrame, targets: Targets, budget_share: float = 1.0, ep
     there.  ``tokens`` counts a row's tokens, by default its words.  A NULL
     language or source is one of its own, named ``(none)``.  Rows without
     tokens cost nothing and come with the part of the epoch they fall into.  An
-    epoch's prefix ends with the row that fills the budget.
+    epoch's prefix ends with the row that fills the budget.  A row's place in it
+    follows from its id, or from its text if it has none; rows alike in that are
+    taken together.
     """
     if tokens is None:
         # Words are where white space, or the start, meets something else.
@@ -86,7 +88,7 @@ def mix_sources(docs: DataFrame, targets: Targets, budget_share: float = 1.0, ep
     domain = F.lit("other") if known is None else F.coalesce(F.try_element_at(known, source), F.lit("other"))
     leaf = F.struct(domain.alias("domain"), F.coalesce(F.col("lang").cast("string"), F.lit("(none)")).alias("lang"),
                     source.alias("source"))
-    key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    key = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce(text_col, F.lit("")), 256)))
     light = docs.select(leaf.alias("leaf"), tokens.cast("long").alias("n"), key.alias("key"))
     sums = light.groupBy("leaf").agg(F.sum("n").alias("n")).collect()  # one row for each source and language
     available = {tuple(r["leaf"]): r["n"] for r in sums}
@@ -111,13 +113,13 @@ def mix_sources(docs: DataFrame, targets: Targets, budget_share: float = 1.0, ep
             .groupBy("leaf").agg(F.max("slice").alias("last_slice"), F.max(F.struct(order(F.col("key")), "key")).alias("last_row")))
     ends = F.broadcast(plan.join(edge, "leaf", "left"))
 
-    taken = docs.withColumn("_leaf", leaf).withColumn("_key", key)
-    here = F.struct(order(F.col("_key")), F.col("_key"))
-    partial = (part(F.col("_key")) < F.col("last_slice")) | ((part(F.col("_key")) == F.col("last_slice")) & (here <= F.col("last_row")))
+    taken = docs.select(F.struct("*").alias("row"), leaf.alias("leaf"), key.alias("key"))
+    here = F.struct(order(F.col("key")), F.col("key"))
+    partial = (part(F.col("key")) < F.col("last_slice")) | ((part(F.col("key")) == F.col("last_slice")) & (here <= F.col("last_row")))
     times = F.col("whole") + F.coalesce(partial, F.lit(False)).cast("int")
-    return (taken.join(ends.withColumnRenamed("leaf", "_leaf"), "_leaf").withColumn("_times", times).filter("_times > 0")
-            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .select(*(F.col(f"`{c}`") for c in docs.columns if c != "mix_epoch"), "mix_epoch"))
+    return (taken.join(ends, "leaf").withColumn("times", times).filter("times > 0")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "mix_epoch"), F.col("epoch").alias("mix_epoch")))
 
 
 #: Production targets: half of all tokens from the web, more English than other languages.

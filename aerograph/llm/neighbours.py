@@ -5,19 +5,22 @@ into partitions of like size with few links between them, and a small classifier
 learns the partitions of a vector's neighbours.  Every vector of the table is
 then filed under its likeliest partition.  A query goes to its several likeliest
 partitions - as many as the sample needs for the wanted recall - and their
-vectors are ranked by exact distance.
+vectors are ranked by exact distance.  A query that finds too few there goes to
+twice as many, until all are searched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerograph.llm.labelled import bounded_sample
+from aerograph.llm.store import written
 from aerograph.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best, compared, packed, ranked, usable_vectors
 
 SAMPLE_ROWS = 8192  # most vectors that the partitions are learnt from
@@ -139,9 +142,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
     """Each query's ``k`` nearest rows found: ``(query_id, rank, vec_id, score)``, score being the Euclidean distance.
 
     ``is_query`` marks the rows to search for.  Ties go to the smaller id; rows
-    with the query's own id are no candidates.  Vectors that are NULL, empty,
-    zero or hold NULL or non-finite components take no part.  The partitions are
-    learnt from ``sample_rows`` vectors at most; every vector is filed.
+    with the query's own id are no candidates.  Only with fewer than ``k``
+    candidates of its dimension has a query fewer results.  Vectors that are NULL,
+    empty, zero or hold NULL or non-finite components take no part, and of rows
+    that share an id only one does.  The partitions are learnt from ``sample_rows``
+    vectors at most; every vector is filed.
     """
     usable = lambda rows: usable_vectors(rows, id_col, vector_col).filter(F.exists("vector", lambda x: x != 0))
     vectors = usable(table)
@@ -153,9 +158,21 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
         router = fit_router(np.stack(sample.loc[sample["dim"] == dim, "vector"].to_list()))
     place = F.pmod(F.xxhash64("id"), F.lit(16))  # a partition with very many vectors is packed by several tasks
     index = filed(vectors, router, 1).repartition("part", place).sortWithinPartitions("part", "dim")
-    asked = filed(usable(table.filter(is_query)), router, router.probes).repartition("part").sortWithinPartitions("part", "dim")
-    found = compared(packed(asked, QUERY_ROWS), packed(index, BLOCK_ROWS), nearest_in(k), "double")
-    return ranked(found, k, F.col("score"))
+    blocks = written(packed(index, BLOCK_ROWS), "partitions")
+    queries, probes, results = written(usable(table.filter(is_query)), "queries"), router.probes, []
+    while True:
+        asked = filed(queries, router, probes).repartition("part").sortWithinPartitions("part", "dim")
+        found = written(ranked(compared(packed(asked, QUERY_ROWS), blocks, nearest_in(k), "double"), k, F.col("score")), "nearest")
+        if probes >= router.weights.shape[1]:
+            results.append(found)
+            break
+        full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        results.append(found.join(full, F.col("query_id") == F.col("id"), "left_semi"))
+        queries = written(queries.join(full, "id", "left_anti"), "queries")
+        if queries.isEmpty():
+            break
+        probes *= 2
+    return reduce(DataFrame.union, results)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from aerograph.llm.labelled import bounded_sample, fold
 PRIOR = 500.0  # pseudo-counts of the prior, spread over words as in the whole sample, besides one for each word
 SURE = 4.0  # standard errors that a word's log-odds must lie above zero
 GAP = 0.05  # penalty of each other word: a passage bridges about a hundred of them
-MODEL_WORDS = 50_000  # most words a model may hold, the surest first
 
 
 @dataclass(frozen=True)
@@ -83,9 +82,11 @@ def evidence(model: ToxicityModel, n_words: int, runs: list[tuple[int, int, floa
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", key: str = "doc_id",
-                 sample_rows: int = 12_000) -> ToxicityModel:
+                 sample_rows: int = 12_000, model_words: int = 50_000) -> ToxicityModel:
     """Fit on about ``sample_rows`` rows at most of ``labelled`` (text, 0/1 label); rows without either are left out.
 
+    The model holds the ``model_words`` words whose toxic weight is surest, or all if there are fewer.
+
     A word is counted once for each different pair of neighbours, so that many
     copies of one text weigh no more than the text itself.
     """
@@ -109,7 +110,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("n") - F.col("toxic") + prior))
     scored = counts.withColumn("score", odds(F.col("toxic"), toxic) - odds(F.col("n") - F.col("toxic"), clean))
     best = (scored.withColumn("sure", F.col("score") / spread).filter(F.col("sure") > SURE)
-            .orderBy(F.desc("sure"), "word").limit(MODEL_WORDS).select("word", "score", "toxic", "n").toPandas())
+            .orderBy(F.desc("sure"), "word").limit(model_words).select("word", "score", "toxic", "n").toPandas())
     counts.unpersist()
 
     words = best["word"].to_numpy(np.int64).view(np.uint64)

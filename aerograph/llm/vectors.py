@@ -16,11 +16,15 @@ BLOCK = "part long, dim int, ids array<long>, bounds array<double>, data binary"
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, dim, vector)`` in double precision, without vectors that are NULL, empty or hold NULL or non-finite values."""
+    """``(id, dim, vector)`` in double precision, without vectors that are NULL, empty or hold NULL or non-finite values.
+
+    Of rows that share an id one counts: the shortest vector, then the smallest by its components in order.
+    """
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return (table.filter(finite & (F.size(vector) > 0) & F.col(id_col).isNotNull())
-            .select(F.col(id_col).cast("long").alias("id"), F.size(vector).alias("dim"), vector.alias("vector")))
+            .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(F.struct(F.size(vector).alias("dim"), vector.alias("vector"))).alias("v"))
+            .select("id", "v.dim", "v.vector"))
 
 
 def packed(rows: DataFrame, most: int) -> DataFrame:

@@ -55,3 +55,18 @@ def test_nearest_neighbours_reach_the_wanted_recall(table, vectors):
 def test_empty_table(table):
     assert highest_products(table.limit(0), F.lit(True)).count() == 0
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_query_has_its_full_number_of_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(300, 8)) * 100
+    rows = np.concatenate([centres[rng.zipf(1.3, 2500) % 300] + rng.normal(size=(2500, 8)), rng.normal(size=(5, 8)) * 5000])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") % 7 == 0, k=200).groupBy("query_id").count().collect()
+    assert len(got) == 358 and {r["count"] for r in got} == {200}
+
+
+def test_repeated_rows_count_once(table):
+    is_query = F.col("vec_id") % 100 == 0
+    for search in (highest_products, nearest_neighbours):
+        assert sorted(search(table.union(table), is_query).collect()) == sorted(search(table, is_query).collect())
