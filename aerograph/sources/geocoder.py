@@ -20,10 +20,11 @@ change what a later step sees).
 
 from __future__ import annotations
 
+import inspect
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from threading import Thread
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,12 +51,11 @@ def _call(fetch: Fetch, lat: float, lon: float) -> tuple[dict | None, str | None
 
 
 def _call_within(fetch: Fetch, lat: float, lon: float, timeout_s: float) -> tuple[pd.Timestamp, dict | None, str | None]:
-    """One request and its start; after ``timeout_s`` it is given up and leaves its place to the next."""
-    when, answer = pd.Timestamp.now(tz="UTC"), []
-    request = Thread(target=lambda: answer.append(_call(fetch, lat, lon)), daemon=True)
-    request.start()
-    request.join(timeout_s)
-    return (when, *answer[0]) if answer else (when, None, f"timeout after {timeout_s:g} s")
+    """One request and its start; if it took longer than ``timeout_s``, its answer doesn't count."""
+    when, start = pd.Timestamp.now(tz="UTC"), time.monotonic()
+    answer = _call(fetch, lat, lon)
+    late = time.monotonic() - start > timeout_s
+    return (when, None, f"timeout after {timeout_s:g} s") if late else (when, *answer)
 
 
 def request_rate_limited(pending: DataFrame, fetch: Fetch, requests_per_second: float = 1.0,
@@ -87,10 +87,14 @@ def request_concurrent(pending: DataFrame, fetch: Fetch, in_flight: int = 10, ti
 
     The bound is split across partitions (``partitions`` must not exceed
     ``in_flight``); a request that takes longer than ``timeout_s`` from its own
-    start is a transport failure with a NULL status.
+    start is a transport failure with a NULL status.  It keeps its place until it
+    has ended, so the service never sees more requests than allowed.  A ``fetch``
+    with a parameter ``timeout_s`` is told the limit, to end a request by then.
     """
     if partitions > in_flight:
         raise ValueError("more request partitions than requests allowed in flight")
+    if "timeout_s" in inspect.signature(fetch).parameters:
+        fetch = partial(fetch, timeout_s=timeout_s)
     workers = max(1, in_flight // partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
