@@ -68,7 +68,8 @@ def compared(queries: DataFrame, blocks: DataFrame, compare: Compare, score: str
     salted = blocks.withColumn("salt", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(SPREAD)).cast("int"))
     asked = queries.select("part", "dim", F.col("ids").alias("q_ids"), F.col("bounds").alias("q_bounds"),
                            F.col("data").alias("q_data"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
-    return asked.join(salted, ["part", "dim", "salt"]).drop("part", "salt", "bounds").mapInArrow(
+    # Blocks hold whole matrices, so neither side is ever sent to all executors.
+    return asked.hint("merge").join(salted, ["part", "dim", "salt"]).drop("part", "salt", "bounds").mapInArrow(
         found, f"query_id long, vec_id long, score {score}")
 
 
