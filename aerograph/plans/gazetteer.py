@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerograph.functions.joins import stored_side
 from aerograph.operators import gazetteer
+from aerograph.schemas import GAZETTEER_FIELDS
 from aerograph.session import work_dir
 from aerograph.sources import tables
 
@@ -18,9 +20,9 @@ def gazetteer_csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_gazetteer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data line typed as a city; bad lines are written to a rejects table."""
-    lines = tables.gazetteer_lines(spark, tables_dir)
-    gazetteer.gazetteer_rejects(lines).write.parquet(work_dir(spark, "gazetteer-rejects"))
-    return gazetteer.typed_gazetteer(lines)
+    rows = stored_side(gazetteer.typed_and_rejected(tables.gazetteer_lines(spark, tables_dir)))
+    rows.where("reason IS NOT NULL").select("line_no", "line", "reason").write.parquet(work_dir(spark, "gazetteer-rejects"))
+    return rows.where("reason IS NULL").select("line_no", *GAZETTEER_FIELDS)
 
 
 def gazetteer_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
