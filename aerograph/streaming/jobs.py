@@ -25,6 +25,7 @@ from aerograph.plans.monitoring import hourly_exposure
 from aerograph.plans.reports import station_registry
 from aerograph.session import work_dir
 from aerograph.sinks import files, topics
+from aerograph.sinks.console import start_console
 from aerograph.sinks.graph import GraphStore
 from aerograph.sinks.property_graph import Target, export_nodes, export_relationships, read_relationships
 from aerograph.sinks.tables import read_latest, write_version
@@ -356,17 +357,7 @@ def geocode_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def console_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-info rows printed to the console untruncated, also returned."""
     stream = stations.station_info(_stream(spark, tables_dir, tables.STATION_MESSAGES)).select("country", "location", "city")
-    root = work_dir(spark, "console")
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        """Print every row as one JSON line, fetching one partition at a time."""
-        print(f"Batch {batch_id}")
-        for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")).toLocalIterator():
-            print(row.line)
-
-    q = (stream.writeStream.foreachBatch(show)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(**DRAIN).start())
-    ingest.await_all([q])
+    ingest.await_all([start_console(stream, f"{work_dir(spark, 'console')}/checkpoint", DRAIN)])
     return stations.station_info(tables.station_messages(spark, tables_dir)).select("country", "location", "city")
 
 
