@@ -52,13 +52,13 @@ def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if latest_first:
         reader = reader.option("latestFirst", "true")
-    folder, file_filter = _stream_folder(spark, path)
+    folder, file_filter = watched_folder(spark, path)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(folder).select(*TOPIC_RECORD.fieldNames())
 
 
-def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+def watched_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream watches a folder: a single landed file is watched through
     its parent folder with a file-name filter."""
     jvm = spark.sparkContext._jvm
