@@ -9,8 +9,6 @@ partitions (a city holding a large share of readings) when it is not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +41,3 @@ def qualified_represents_edges(aq_nodes: DataFrame, city_nodes: DataFrame) -> Da
     """Qualified station-info node -> city node with the same code and name."""
     cities = city_nodes.select(F.col("iso2").alias("country"), "city")
     return aq_nodes.select("country", "city").join(cities, ["country", "city"], "inner")
-
-
-def merge_edges(stored: DataFrame, candidates: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """Add candidate edges absent from the stored set; never remove one.
-
-    The stored set is a set already (each merge keeps it one), so only the
-    candidates are de-duplicated and anti-joined against it; running the merge
-    again with the same candidates adds nothing.
-    """
-    stored_e = stored.select(*endpoints)
-    fresh = candidates.select(*endpoints).distinct().join(stored_e, list(endpoints), "left_anti")
-    return stored_e.unionByName(fresh)
