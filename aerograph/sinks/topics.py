@@ -25,9 +25,9 @@ def as_messages(df: DataFrame, value: Column, headers: dict[str, Column] | None
                      F.encode(value, "UTF-8").alias("value"), hdrs.alias("headers"))
 
 
-def row_json(df: DataFrame) -> Column:
+def row_json(df: DataFrame, options: dict[str, str] | None = None) -> Column:
     """Every column of the row as one compact JSON object, NULL as null."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false", **(options or {})})
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
