@@ -28,7 +28,7 @@ from aerograph.sinks import files, topics
 from aerograph.sinks.console import start_console
 from aerograph.sinks.graph import GraphStore
 from aerograph.sinks.property_graph import Target, export_nodes, export_relationships, read_relationships
-from aerograph.sinks.tables import read_latest, write_version
+from aerograph.sinks.tables import folder_exists, read_latest, write_version
 from aerograph.sources import tables
 from aerograph.sources.files import json_scan
 from aerograph.sources.topics import folder_stream, topic_stream
@@ -512,11 +512,24 @@ def gazetteer_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(topics.header("line_no").cast("long").alias("line_no"), F.col("value").cast("string").alias("value"))
 
 
-def snapshot_publish(responses: DataFrame, topic: str) -> DataFrame:
-    """Publish each result of successful responses; return the failed fetches."""
+def publish_results(responses: DataFrame, topic: str) -> None:
+    """Publish each result of successful responses, in one commit."""
     results = snapshots.snapshot_results(responses)
     topics.publish_folder(topics.as_messages(results, F.col("message"),
                                              {"fetch_id": F.col("fetch_id"), "pos": F.col("pos")}), topic)
+
+
+def unpublished(responses: DataFrame, topic: str) -> DataFrame:
+    """Responses without any result in the topic."""
+    if not folder_exists(responses.sparkSession, topic):
+        return responses
+    known = topics.read_folder(responses.sparkSession, topic).select(topics.header("fetch_id").cast("long").alias("fetch_id"))
+    return responses.join(known.distinct(), "fetch_id", "left_anti")
+
+
+def snapshot_publish(responses: DataFrame, topic: str) -> DataFrame:
+    """Publish each result of successful responses; return the failed fetches."""
+    publish_results(responses, topic)
     return snapshots.poll_failures(responses)
 
 
@@ -538,17 +551,20 @@ def snapshot_poller(spark: SparkSession, landing_folder: str, topic: str, store:
     The first micro-batch runs at start-up, later ones every ``interval``.
     Each batch publishes the results of its successful responses and stores
     its failed fetches (with reasons) under its batch id, so they can be
-    counted and a replayed batch adds nothing twice.
+    counted and a replayed batch adds nothing twice.  A crash can fall between the
+    two, so the first batch after a start leaves out fetches that the topic has.
     """
     schema = "fetch_id long, fetched_at timestamp, status int, content_type string, body string"
     stream = spark.readStream.schema(schema).parquet(landing_folder)
     store = store.for_writer("poller")
+    begun = []  # batches of this run
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches("poll_failures"):
+        if store.committed_batch("poll_failures", batch_id):
             return
-        failures = snapshot_publish(batch, topic)
-        store.write_batch("poll_failures", batch_id, failures)
+        publish_results(batch if begun else unpublished(batch, topic), topic)
+        begun.append(batch_id)
+        store.write_batch("poll_failures", batch_id, snapshots.poll_failures(batch))
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": interval})).start())
