@@ -3,7 +3,7 @@
 A text is cut by the tokenizer's split pattern.  Within a piece, a segment tree
 over the byte positions keeps the leftmost pair of lowest rank at its root; a
 merge updates the two or three leaves around it, so a piece of n bytes takes
-O(n log n) steps however long it is.
+O(n log n) steps however long it is.  Short pieces, nearly all of them, need no tree.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 CACHED_PIECES = 250_000  # encoded pieces that a worker remembers; it starts anew when they are full
+SHORT = 48  # bytes of a piece up to which a plain search for the next merge is faster than the tree
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast[bytes]:
@@ -35,32 +36,71 @@ def load_ranks(content: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(1)
-def split_pattern() -> re.Pattern:
-    """The tokenizer's split pattern, its classes spelled out as ranges.
+def character_classes() -> list[np.ndarray]:
+    """Letters, numbers and white space as the tokenizer's own library finds them.
 
-    Engines know letters and numbers of different Unicode versions, so the
-    classes are those that the tokenizer's own library finds.
+    Engines know letters and numbers of different Unicode versions.
     """
     import tiktoken
 
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
 
-    def ranges(kind: str) -> str:
+    def members(kind: str) -> np.ndarray:
         library = tiktoken.Encoding(kind, pat_str=kind, special_tokens={}, mergeable_ranks={bytes([i]): i for i in range(256)})
-        found = np.array([ord(c) for c in bytes(library.encode_ordinary(every)).decode()])
+        return np.array([ord(c) for c in bytes(library.encode_ordinary(every)).decode()])
+
+    return [members(kind) for kind in (r"\p{L}", r"\p{N}", r"\s")]
+
+
+@lru_cache(3)
+def split_pattern(end: int = 0x110000) -> re.Pattern:
+    """The tokenizer's split pattern for texts of characters below ``end``, its classes spelled out as ranges."""
+    def ranges(found: np.ndarray) -> str:
         cuts = np.flatnonzero(np.diff(found) > 1)
         return "".join(rf"\U{a:08x}-\U{b:08x}" for a, b in zip(found[np.append(0, cuts + 1)], found[np.append(cuts, -1)]))
 
-    letter, number, space = ranges(r"\p{L}"), ranges(r"\p{N}"), ranges(r"\s")
+    letter, number, space = (ranges(found[found < end]) for found in character_classes())
     return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
                       rf"|[{space}]+(?![^{space}])|[{space}]+")
 
 
+def split(text: str) -> list[str]:
+    """The pieces of a text, each of which is encoded on its own.
+
+    Python looks 16-bit characters up in a table but goes through the ranges above
+    them one by one at the end of every word, so only texts that hold such characters
+    are split with them.
+    """
+    if text.isascii():
+        end = 0x80
+    else:
+        end = 0x10000 if len(text.encode("utf-16-le")) == 2 * len(text) else 0x110000
+    return split_pattern(end).findall(text)
+
+
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As :func:`merge_piece`, looking through all pairs at each merge: faster while they are few."""
+    none, get = len(ranks), ranks.get
+    tokens = [piece[i:i + 1] for i in range(len(piece))]
+    pairs = [get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        i = pairs.index(lowest)
+        tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = get(tokens[i] + tokens[i + 1], none)
+        if i:
+            pairs[i - 1] = get(tokens[i - 1] + tokens[i], none)
+    return [ranks[token] for token in tokens]
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: the pair of lowest rank, leftmost first, is merged until none is left."""
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
+    if n <= SHORT:
+        return merge_short(piece, ranks)
     size = 1 << (n - 1).bit_length()
     none = len(ranks) * 2 * size
     after = list(range(1, n + 1))  # where the token that starts here ends
@@ -144,7 +184,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
 
     @F.arrow_udf("binary")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, split = piece_ids(ranks.value), split_pattern().findall
+        known = piece_ids(ranks.value)
         for part in small(texts):
             yield pa.array([b"".join(map(known.__getitem__, split(text))) if text else b"" for text in part], pa.binary())
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from aerograph.llm.byte_bpe import RANKS, decode, encode, load_ranks, merge_piece, piece_ids, split_pattern
+from aerograph.llm.byte_bpe import RANKS, SHORT, decode, encode, load_ranks, merge_piece, piece_ids, split, split_pattern
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,6 +36,26 @@ def test_random_texts_have_the_library_ids(path, library):
         assert ids == library.encode_ordinary(text), text
 
 
+def test_texts_are_split_alike_without_the_ranges_they_do_not_need(path, library):
+    with open(path, "rb") as file:
+        known = piece_ids(file.read())
+    for text in ("it's  12 o'clock\n\n now", "caf\u00e9\u00a0 \u4e2d\u6587 \u0663\u0664 x", "a\U0001f600 \U00020000\U00020001 \U0001d7ce1 b",
+                 "\uffff \U00010000", "\x1c \x85 \u3000z"):
+        assert split(text) == split_pattern().findall(text)
+        assert np.frombuffer(b"".join(map(known.__getitem__, split(text))), "<u4").tolist() == library.encode_ordinary(text)
+    assert len(split_pattern(0x80).pattern) < len(split_pattern(0x10000).pattern) < len(split_pattern().pattern)
+
+
+def test_pieces_around_the_short_limit_merge_as_in_the_library(path, library):
+    with open(path, "rb") as file:
+        ranks = load_ranks(file.read())
+    rng = random.Random(5)
+    for n in (2, 3, 12, SHORT - 1, SHORT, SHORT + 1, 2 * SHORT):
+        for _ in range(50):
+            piece = "".join(rng.choices("etaoinshr", k=n))
+            assert merge_piece(piece.encode(), ranks) == library.encode_ordinary(piece)
+
+
 def test_long_pieces_merge_as_in_the_library(path, library):
     with open(path, "rb") as file:
         ranks = load_ranks(file.read())
