@@ -28,7 +28,7 @@ def test_micro_batches_and_stored_rows_get_partitions_by_size(spark):
 def test_a_large_row_group_is_kept_in_even_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitions, "PART", "64k")
     rng, start = random.Random(1), dt.datetime(2026, 3, 1)
-    rows = [(i, 0, i, start + dt.timedelta(minutes=10 * i) if i % 50 else None, bytearray(rng.randbytes(1000))) for i in range(2000)]
+    rows = [(i, 0, i, start + dt.timedelta(hours=i) if i % 50 else None, bytearray(rng.randbytes(20_000))) for i in range(600)]
     schema = "seq long, topic_partition int, topic_offset long, arrival_ts timestamp, value binary"
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/topic")
     parts, seen = [], []
