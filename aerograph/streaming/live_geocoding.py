@@ -1,8 +1,8 @@
 """Geocoding station messages with replies that keep arriving.
 
-Messages and geocoder replies are two streams.  Spark's state holds, for each
-coordinate pair, the newest reply and the messages that still wait for one.  A
-pair without a reply is requested once; its messages go out as soon as a reply
+Messages and geocoder replies are two streams.  The store holds the newest reply to
+each coordinate pair and, after every micro-batch, the messages that still wait for
+one.  A pair without a reply is requested once; its messages go out as soon as a reply
 arrives, or without a city when they have waited for too long.  Replies that a
 job fetches itself land in a folder that its own reply stream reads, so they take
 the same way as all others, and a restarted job doesn't lose them.
@@ -10,98 +10,66 @@ the same way as all others, and a restarted job doesn't lose them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from aerograph.functions.partitions import sized_batches
 from aerograph.operators import stations
 from aerograph.operators.geocode import city_from_response
+from aerograph.operators.vertices import NodeSpec
 from aerograph.session import work_dir
-from aerograph.sinks.graph import GraphStore
+from aerograph.sinks.graph import GraphStore, keyed_rows
 from aerograph.sources import geocoder, tables
 from aerograph.sources.topics import folder_stream, watched_folder
-from aerograph.streaming.ingest import await_all
+from aerograph.streaming.ingest import COMPACT_EVERY, await_all
 
 REPLY = f"request_id long, {geocoder.REPLY_SCHEMA}"
 GEOCODED = "seq long, latitude double, longitude double, reported_city string, geocoded_city string"
 PAIR = "latitude double, longitude double"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-CHUNK = 10_000  # waiting messages handed on at a time
-
-
-class WaitForReply(StatefulProcessor):
-    """State of one coordinate pair: its newest reply, and messages without an answer."""
-
-    def __init__(self, wait_ms: int):
-        self.wait_ms = wait_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.reply = handle.getValueState("reply", "requested_at long, request_id long, city string")
-        self.requested = handle.getValueState("requested", "at long")
-        self.waiting = handle.getListState("waiting", "seq long, city string")
-
-    def _release(self, key: tuple, city: str | None) -> Iterator[pd.DataFrame]:
-        messages = iter(self.waiting.get())
-        while chunk := list(islice(messages, CHUNK)):
-            yield pd.DataFrame({"seq": [m[0] for m in chunk], "latitude": key[0], "longitude": key[1],
-                                "reported_city": [m[1] for m in chunk], "geocoded_city": [city] * len(chunk), "request": False})
-        self.waiting.clear()
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = newest = self.reply.get()
-        for batch in rows:
-            replies = batch[batch["is_reply"]]
-            for reply in zip(replies["requested_at"].tolist(), replies["id"].tolist(), replies["city"].tolist()):
-                if newest is None or reply[:2] > tuple(newest[:2]):
-                    newest = reply
-            messages = batch[~batch["is_reply"]]
-            if len(messages):
-                self.waiting.appendList(list(zip(messages["id"].tolist(), messages["city"].tolist())))
-        if newest is not known:
-            self.reply.update(tuple(newest))
-        if newest is not None:
-            yield from self._release(key, newest[2])
-            return
-        now = timerValues.getCurrentProcessingTimeInMs()
-        if not any(True for _ in self.handle.listTimers()):
-            self.handle.registerTimer(now + self.wait_ms)
-        if not self.requested.exists():
-            self.requested.update((now,))
-            yield pd.DataFrame({"seq": [None], "latitude": key[0], "longitude": key[1], "reported_city": [None],
-                                "geocoded_city": [None], "request": True})
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.waiting.exists():
-            yield from self._release(key, None)
-
-    def close(self) -> None:
-        pass
-
-
-def geocode_events(messages: DataFrame, replies: DataFrame, parts: int) -> DataFrame:
-    """Messages with coordinates and replies in one layout.
-
-    A pair's messages are spread over ``parts`` states and its replies go to each,
-    so that one busy station doesn't end up in a single task.
+WAITING = "seq long, latitude double, longitude double, reported_city string, since long"
+ANSWER_ROW = T.StructType([
+    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()), T.StructField("city", T.StringType()),
+    T.StructField("requested_at", T.LongType()), T.StructField("id", T.LongType())])
+#: The newest reply to each coordinate pair, kept and compacted like a node table.
+ANSWER = NodeSpec("answers", ("latitude", "longitude"), ("city",), ("requested_at", "id"), ("latitude", "longitude", "city"))
+
+
+def geocode_events(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Messages with coordinates and replies in one layout, with the time of their micro-batch.
+
+    A repeated micro-batch keeps its time, so the same messages have waited for too long.
     """
     zero = F.lit(0.0)  # makes -0.0 the same key as 0.0
     located = stations.station_places(messages).where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
         (F.col("latitude") + zero).alias("latitude"), (F.col("longitude") + zero).alias("longitude"),
-        F.pmod(F.hash("seq"), F.lit(parts)).alias("part"), F.lit(False).alias("is_reply"), F.col("seq").alias("id"),
-        F.lit(0).cast("long").alias("requested_at"), "city")
+        F.lit(False).alias("is_reply"), F.col("seq").alias("id"), F.lit(0).cast("long").alias("requested_at"), "city")
     answers = city_from_response(replies).where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
         (F.col("latitude") + zero).alias("latitude"), (F.col("longitude") + zero).alias("longitude"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("is_reply"),
-        F.coalesce("request_id", F.lit(-1)).alias("id"), F.coalesce(F.unix_micros("requested_at"), F.lit(-1)).alias("requested_at"),
-        F.col("stream_city").alias("city"))
-    return located.unionByName(answers)
+        F.lit(True).alias("is_reply"), F.coalesce("request_id", F.lit(-1)).alias("id"),
+        F.coalesce(F.unix_micros("requested_at"), F.lit(-1)).alias("requested_at"), F.col("stream_city").alias("city"))
+    return located.unionByName(answers).withColumn("at", F.unix_micros(F.current_timestamp()))
+
+
+def clock(spark: SparkSession) -> DataFrame:
+    """Events of neither kind, so that a running job looks at waiting times when nothing else arrives."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    none = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    return ticks.select(none("latitude", "double"), none("longitude", "double"), none("is_reply", "boolean"), none("id", "long"),
+                        none("requested_at", "long"), none("city", "string"), F.unix_micros(F.current_timestamp()).alias("at"))
+
+
+def with_answers(messages: DataFrame, answers: DataFrame, parts: int) -> DataFrame:
+    """Messages with the newest reply to their coordinates, if there is one (``answered``).
+
+    A pair's messages are spread over ``parts`` groups and its reply goes to each,
+    so that one busy station doesn't end up in a single task.
+    """
+    spread = answers.select("latitude", "longitude", F.col("city").alias("geocoded_city"), F.lit(True).alias("answered"),
+                            F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return (messages.withColumn("part", F.pmod(F.hash("seq"), F.lit(parts))).join(spread, ["latitude", "longitude", "part"], "left")
+            .drop("part").withColumn("answered", F.col("answered").isNotNull()))
 
 
 def fetched_replies(store: GraphStore) -> DataFrame:
@@ -123,35 +91,43 @@ def start_live_geocoding(messages: DataFrame, replies: DataFrame, store: GraphSt
     spark, store = store.spark, store.for_writer("live-geocode")
     if fetch is not None:
         replies = replies.unionByName(fetched_replies(store))
+    trigger = trigger or {"processingTime": "10 seconds"}
+    events = geocode_events(messages, replies)
+    if "processingTime" in trigger:
+        events = events.unionByName(clock(spark))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        own = store.within(batch)
         batch = batch.persist()
+        settled = None
         try:
-            store.write_batch("geocoded", batch_id, batch.where("NOT request").drop("request"))
-            asked = store.read_batches("requests", PAIR)
-            new = batch.where("request").select("latitude", "longitude").distinct()
-            store.write_batch("requests", batch_id, new.join(asked, ["latitude", "longitude"], "left_anti"))
+            own.write_batch(ANSWER.label, batch_id, keyed_rows(batch.where("is_reply").select(*ANSWER_ROW.fieldNames()), ANSWER))
+            waiting = batch.where("NOT is_reply").select(F.col("id").alias("seq"), "latitude", "longitude",
+                                                         F.col("city").alias("reported_city"), F.col("at").alias("since"))
+            if earlier := own.committed_batch("waiting", batch_id - 1):
+                waiting = waiting.unionByName(own.spark.read.schema(WAITING).parquet(earlier))
+            now = batch.agg(F.max("at")).first()[0]
+            overdue = F.lit(False) if now is None else F.col("since") <= now - int(wait_s * 1_000_000)
+            settled = (with_answers(waiting, own.current_nodes(ANSWER, ANSWER_ROW), parts)
+                       .withColumn("done", F.col("answered") | overdue).persist())
+            own.write_batch("geocoded", batch_id, settled.where("done").select(*[c.split()[0] for c in GEOCODED.split(", ")]))
+            asked = own.read_batches("requests", PAIR)
+            new = settled.where("NOT answered").select("latitude", "longitude").distinct()
+            own.write_batch("requests", batch_id, new.join(asked, ["latitude", "longitude"], "left_anti"))
+            own.write_batch("waiting", batch_id, settled.where("NOT done").select(*[c.split()[0] for c in WAITING.split(", ")]))
         finally:
             batch.unpersist()
+            if settled is not None:
+                settled.unpersist()
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            own.compact(ANSWER, ANSWER_ROW)
         if fetch is not None:
             pending = spark.read.schema(PAIR).parquet(store.committed_batch("requests", batch_id))
             answers = geocoder.request_rate_limited(pending, fetch, requests_per_second)
             store.write_batch("fetched", batch_id, geocoder.with_request_ids(answers, 0))
 
-    results = (geocode_events(messages, replies, parts).groupBy("latitude", "longitude", "part")
-               .transformWithStateInPandas(WaitForReply(int(wait_s * 1000)), f"{GEOCODED}, request boolean", "update", "processingTime"))
-    trigger = trigger or {"processingTime": "10 seconds"}
-    # Spark offers timers a batch without data for as long as the job runs, so a job that drains its input would never end.
-    settings = {STATE_STORE: ROCKSDB, NO_DATA_BATCHES: str("processingTime" in trigger).lower()}
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        return (results.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", checkpoint)
-                .trigger(**trigger).start())
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return (events.writeStream.foreachBatch(sized_batches(write)).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
 def live_geocoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:

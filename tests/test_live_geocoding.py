@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from aerograph.plans.geocoding import geocode_messages_job
 from aerograph.session import work_dir
@@ -11,7 +12,8 @@ from aerograph.sinks.graph import GraphStore
 from aerograph.sources import tables
 from aerograph.sources.topics import folder_stream
 from aerograph.streaming.ingest import await_all
-from aerograph.streaming.live_geocoding import GEOCODED, PAIR, REPLY, live_geocoding_job, start_live_geocoding
+from aerograph.streaming.live_geocoding import (ANSWER, ANSWER_ROW, GEOCODED, PAIR, REPLY, live_geocoding_job,
+                                                start_live_geocoding)
 from tests.conftest import rows_of_spark
 from tests.helpers import station, topic_rows
 
@@ -98,3 +100,32 @@ def test_missing_replies_are_fetched_once_and_failures_time_out(spark):
     assert answers(store) == {0: "Found", 1: "Found", 2: None, 10: "Found", 11: "Found", 12: None}
     with open(f"{log}/calls", encoding="utf-8") as calls:
         assert sorted(calls.read().splitlines()) == ["1.0 2.0", "3.0 2.0"]
+
+
+def test_a_pair_takes_one_stored_row_however_its_messages_are_spread(spark):
+    root = work_dir(spark, "test-live-stored")
+    store = GraphStore(spark, f"{root}/store")
+    land(spark, [reply(i, 1 + i % 2, float(i // 2), 2.0, f"City {i}") for i in range(40)], f"{root}/replies")
+    topic_rows(spark, [station("Rome", "IT", "L", lat=3.0)] * 30).write.parquet(f"{root}/topic")
+    query = start_live_geocoding(folder_stream(spark, f"{root}/topic"), spark.readStream.schema(REPLY).parquet(f"{root}/replies"),
+                                 store, f"{root}/checkpoint", parts=8, trigger=ONCE)
+    await_all([query])
+    assert answers(store) == dict.fromkeys(range(30), "City 7")
+    assert sum(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) == 0
+    assert store.read_batches(ANSWER.label, ANSWER_ROW).count() == 20
+
+
+def test_a_running_job_ends_the_waiting_without_new_rows(spark):
+    root = work_dir(spark, "test-live-running")
+    store = GraphStore(spark, f"{root}/store")
+    land(spark, [], f"{root}/replies")
+    topic_rows(spark, [station("Rome", "IT", "L", lat=1.0)]).write.parquet(f"{root}/topic")
+    query = start_live_geocoding(folder_stream(spark, f"{root}/topic"), spark.readStream.schema(REPLY).parquet(f"{root}/replies"),
+                                 store, f"{root}/checkpoint", wait_s=0.5, parts=1, trigger={"processingTime": "1 second"})
+    try:
+        end = time.time() + 60
+        while not answers(store) and query.isActive and time.time() < end:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert answers(store) == {0: None}
